@@ -26,10 +26,10 @@ _ISO_UTC = (
 )
 
 
-def _expand(sql: str) -> str:
+def expand_macros(sql: str) -> str:
     return re.sub(r"ISO_UTC\[(.+?)\]", lambda m: _ISO_UTC.format(e=m.group(1)), sql)
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to its DuckDB statement."""
-    return {p.stem: _expand(p.read_text(encoding="utf-8")) for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: expand_macros(p.read_text(encoding="utf-8")) for p in sorted(_HERE.glob("*.sql"))}
