@@ -1,11 +1,10 @@
 """Models of particulate levels: the per-date forest, its fallback, and least squares.
 
-The forest is MLlib's ``RandomForestRegressor`` with 10 trees and otherwise
-default settings (depth 5, 32 bins, variance impurity, bootstrap, one of the
-features tried per split). Its bootstrap draws depend on how rows are laid out
-in partitions, so before every fit the rows are hash-partitioned on their
-values into a count fixed by the row total and sorted inside each partition:
-the same rows give the same model whatever partitioning or order they came in.
+The forest (10 trees, depth 5, 32 bins, variance impurity, bootstrap, one
+feature tried per split) is grown for every date at once by
+``aerolake.operators.forest``, so a backfill of many dates costs a fixed
+number of Spark jobs and the model depends only on the rows, not on how they
+are partitioned.
 
 Least squares needs no iterative fit: one grouped aggregation gathers the
 means, variances and covariances per date and the normal equations for two
@@ -14,21 +13,16 @@ features are solved in closed form as column expressions.
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FOREST_TREES = 10
-FOREST_SEED = 20260512
+from aerolake.operators import forest
+
+FOREST_SEED = forest.SEED
 FEATURES = ("temperature", "windspeed")
 LABEL = "value"
-# Rows per partition of a training set; bounds the memory of one fit task.
-ROWS_PER_FIT_PARTITION = 1_000_000
 # Relative tolerance below which the 2x2 normal matrix counts as singular.
 SINGULAR_TOLERANCE = 1e-9
 
@@ -43,29 +37,17 @@ def assemble_features(df: DataFrame, features=FEATURES, out: str = "features",
     return assembled
 
 
-def deterministic_layout(df: DataFrame, rows: int, features=FEATURES, label=LABEL) -> DataFrame:
-    """Lay rows out by their values alone so a seeded fit is repeatable."""
-    n = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
-    keys = [label, *features]
-    return df.repartition(n, *keys).sortWithinPartitions(*keys, *[c for c in df.columns
-                                                                  if c not in keys])
-
+def forest_by_group(complete: DataFrame, groups: int, keys=("ds",), label: str = LABEL,
+                    features=FEATURES, seed: int = FOREST_SEED) -> tuple[DataFrame, DataFrame]:
+    """Fit one forest per group on exactly its rows and score those rows in-sample.
 
-def fit_forest(train: DataFrame, rows: int | None = None, features=FEATURES, label=LABEL,
-               seed: int = FOREST_SEED) -> RandomForestRegressionModel:
-    """Fit the 10-tree regression forest on exactly the rows given."""
-    if rows is None:
-        rows = train.count()
-    laid = deterministic_layout(train.select(label, *features), rows, features, label)
-    assembled = assemble_features(laid, features)
-    rf = RandomForestRegressor(labelCol=label, featuresCol="features",
-                               numTrees=FOREST_TREES, seed=seed)
-    return rf.fit(assembled)
-
-
-def score(model: RandomForestRegressionModel, df: DataFrame, features=FEATURES) -> DataFrame:
-    """Add ``prediction`` for each row; the feature vector is not kept."""
-    return model.transform(assemble_features(df, features)).drop("features")
+    Returns ``(scored, model)``: the rows with ``prediction`` added, and the
+    model as a table of tree nodes per group. ``groups`` is the number of
+    distinct keys in ``complete``.
+    """
+    model = forest.fit_forests(complete, list(keys), label, list(features), groups, seed)
+    scored = forest.predict_forests(complete, model, list(keys), list(features), groups)
+    return scored, model
 
 
 def fallback_prediction(joined: DataFrame) -> DataFrame:
@@ -73,24 +55,6 @@ def fallback_prediction(joined: DataFrame) -> DataFrame:
     return joined.withColumn("prediction", F.lit(0.0))
 
 
-def fit_concurrency(spark: SparkSession) -> int:
-    """How many per-date fits run at once: enough to keep the executors busy."""
-    return max(2, min(16, spark.sparkContext.defaultParallelism))
-
-
-def run_per_date(spark: SparkSession, dates, task) -> list:
-    """Run ``task(date)`` for each date on a bounded pool of driver threads.
-
-    Each task launches its own distributed Spark jobs; the pool only lets the
-    small per-date jobs overlap so the cluster is not idle between them.
-    """
-    dates = list(dates)
-    if not dates:
-        return []
-    with ThreadPoolExecutor(max_workers=min(len(dates), fit_concurrency(spark))) as pool:
-        return list(pool.map(task, dates))
-
-
 # --- least squares ---------------------------------------------------------------------------
 
 def _ols_moments(df: DataFrame, keys, label=LABEL, features=FEATURES) -> DataFrame:

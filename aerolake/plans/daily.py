@@ -8,7 +8,6 @@ runs; the per-date forests are the only part that runs date by date.
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from aerolake.operators import ingest
 from aerolake.operators.combine import complete_cases, join_feeds, trainable_count
 from aerolake.operators.flatten import (AIR_NESTED, WEATHER_NESTED, flatten_air_quality,
                                         flatten_passthrough, flatten_weather)
-from aerolake.operators.model import fallback_prediction, fit_forest, run_per_date, score
+from aerolake.operators.model import fallback_prediction, forest_by_group
 from aerolake.operators.publish import conform_to_mapping, index_documents
 from aerolake.schemas import (AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR,
                               FORMATTED_WEATHER, JOINED, WEATHER_COLUMNS, WEATHER_RAW)
@@ -132,16 +131,17 @@ def format_day(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw:
 # --- combine and predict -------------------------------------------------------------------
 
 def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
-                        models: dict | None = None) -> DataFrame:
+                        save_models: bool = True) -> DataFrame:
     """Join the formatted feeds per date, fit and score each date's forest, or fall back.
 
     The join is written once, partitioned by date, to the shared checkpoint
-    folder: that cuts the lineage and lets every per-date fit read only its
-    own date's files. Dates with a complete row get their own forest, fitted
-    and scored in-sample on exactly those rows; dates without one keep all
-    joined rows with prediction 0.0. Each date is written to the combined
-    layer on its own, so a rerun replaces just that date. Fitted models are
-    put in ``models`` keyed by date when a dict is given.
+    folder, which cuts the lineage before the model passes. Every date with a
+    complete row gets its own forest, fitted and scored in-sample on exactly
+    those rows; all dates' forests grow together in one pass per tree level.
+    Dates without a complete row keep all joined rows with prediction 0.0.
+    The scored rows of all dates are written in one job that replaces exactly
+    those dates (``ds`` alone, or every date of ``dates``); the per-date
+    forests are saved beside them when ``save_models``.
     """
     pin_utc(spark)
     air = scan_layer(spark, lake.formatted_air, FORMATTED_AIR, ds)
@@ -153,33 +153,37 @@ def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
     write_dates(join_feeds(air, weather), joined_path)
     joined = scan_layer(spark, joined_path, JOINED, ds)
     counts = trainable_count(joined).collect()  # one small row per date
-    fit_rows = {r["ds"]: r["complete"] for r in counts if r["fit"]}
+    fit_dates = sorted(r["ds"] for r in counts if r["fit"])
     fallback_dates = [r["ds"] for r in counts if not r["fit"]]
 
-    empty = spark.createDataFrame([], COMBINED)
-    if ds is not None and not counts:
-        write_date(empty, lake.combined, ds)
-    for d in sorted(set(dates or ()) - {r["ds"] for r in counts}):
-        write_date(empty, lake.combined, d)
+    parts = []
+    if fit_dates:
+        rows = complete_cases(joined.where(F.col("ds").isin(fit_dates)))
+        scored, model = forest_by_group(rows, len(fit_dates))
+        parts.append(scored.select(*COMBINED_COLUMNS))
+        if save_models:
+            replace_dates(model, lake.models, ds, fit_dates if ds is None else None)
     if fallback_dates:
         fb = fallback_prediction(joined.where(F.col("ds").isin(fallback_dates)))
-        if ds is None:
-            write_dates(fb.select(*COMBINED_COLUMNS), lake.combined)
-        else:
-            write_date(fb.select(*COMBINED_COLUMNS), lake.combined, ds)
-
-    def fit_and_score(d: dt.date):
-        rows = complete_cases(joined.where(F.col("ds") == F.lit(d)))
-        model = fit_forest(rows, fit_rows[d])
-        write_date(score(model, rows).select(*COMBINED_COLUMNS), lake.combined, d)
-        return d, model
-
-    fitted = run_per_date(spark, sorted(fit_rows), fit_and_score)
-    if models is not None:
-        models.update(dict(fitted))
+        parts.append(fb.select(*COMBINED_COLUMNS))
+    out = parts[0] if parts else spark.createDataFrame([], COMBINED)
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    replace_dates(out, lake.combined, ds, dates)
     fs.delete(spark, joined_path)
-    out = scan_layer(spark, lake.combined, COMBINED, ds).select(*COMBINED_COLUMNS)
-    return out if dates is None else out.where(F.col("ds").isin(list(dates)))
+    result = scan_layer(spark, lake.combined, COMBINED, ds).select(*COMBINED_COLUMNS)
+    return result if dates is None else result.where(F.col("ds").isin(list(dates)))
+
+
+def read_models(spark: SparkSession, lake: Lake, ds=None) -> DataFrame:
+    """The saved per-date forests: one row per tree node."""
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("ds", T.DateType()), T.StructField("tree", T.IntegerType()),
+                           T.StructField("node", T.IntegerType()),
+                           T.StructField("feature", T.IntegerType()),
+                           T.StructField("threshold", T.DoubleType()),
+                           T.StructField("value", T.DoubleType())])
+    return scan_layer(spark, lake.models, schema, ds)
 
 
 # --- index ---------------------------------------------------------------------------------

@@ -56,11 +56,11 @@ def complete(spark, root) -> DataFrame:
     return complete_cases(joined(spark, root))
 
 
-def combined_lake(spark, root, models: dict | None = None) -> tuple[Lake, DataFrame]:
+def combined_lake(spark, root) -> tuple[Lake, DataFrame]:
     """Format every date and combine and score it; the lake and its combined rows."""
     lake = fresh_lake(spark)
     daily.format_day(spark, lake, _air(spark, root), _weather(spark, root))
-    out = daily.combine_and_predict(spark, lake, models=models)
+    out = daily.combine_and_predict(spark, lake)
     return lake, out
 
 
@@ -169,14 +169,9 @@ def score_forest_job(spark, root):
 
 
 def fit_forest_job(spark, root):
-    """Fit one forest per date and describe each: trees, nodes and feature importances."""
-    models: dict = {}
-    combined_lake(spark, root, models)
-    rows = [(d, m.getNumTrees, m.totalNumNodes, float(m.featureImportances[0]),
-             float(m.featureImportances[1])) for d, m in sorted(models.items())]
-    return spark.createDataFrame(rows, "ds DATE, trees INT, nodes INT, "
-                                       "importance_temperature DOUBLE, "
-                                       "importance_windspeed DOUBLE")
+    """Fit each date's forest on its complete rows; the saved model, one row per tree node."""
+    lake, _ = combined_lake(spark, root)
+    return daily.read_models(spark, lake)
 
 
 def fallback_prediction_job(spark, root):
@@ -197,6 +192,7 @@ def score_pm10_job(spark, root):
     """PM10 from temperature, wind speed and precipitation, per date, with the 0.0 fallback."""
     pin_utc(spark)
     feats = ("temperature", "windspeed", "precipitation")
+    inputs = ("pm10", *feats)
     j = join_feeds(flatten_air_quality(_air(spark, root)),
                    flatten_weather(_weather(spark, root), keep_precipitation=True),
                    extra=["precipitation"])
@@ -205,20 +201,21 @@ def score_pm10_job(spark, root):
     write_dates(j, staged)
     j = spark.read.parquet(staged)
     cols = [*COMBINED_COLUMNS, "precipitation"]
-    counts = trainable_count(j, ("pm10", *feats)).collect()
-    fit_rows = {r["ds"]: r["complete"] for r in counts if r["fit"]}
+    counts = trainable_count(j, inputs).collect()
+    fit_dates = [r["ds"] for r in counts if r["fit"]]
     fallback = [r["ds"] for r in counts if not r["fit"]]
-    out_path = lake.path("combined", "pm10_prediction")
+    parts = []
+    if fit_dates:
+        rows = complete_cases(j.where(F.col("ds").isin(fit_dates)), inputs)
+        scored, _ = model.forest_by_group(rows, len(fit_dates), ("ds",), "pm10", feats)
+        parts.append(scored.select(*cols))
     if fallback:
-        fb = model.fallback_prediction(j.where(F.col("ds").isin(fallback)))
-        write_dates(fb.select(*cols), out_path)
-
-    def task(d):
-        rows = complete_cases(j.where(F.col("ds") == F.lit(d)), ("pm10", *feats))
-        m = model.fit_forest(rows, fit_rows[d], feats, "pm10")
-        write_date(model.score(m, rows, feats).select(*cols), out_path, d)
-
-    model.run_per_date(spark, sorted(fit_rows), task)
+        parts.append(model.fallback_prediction(j.where(F.col("ds").isin(fallback))).select(*cols))
+    out_path = lake.path("combined", "pm10_prediction")
+    if not parts:
+        return spark.read.parquet(staged).limit(0).withColumn("prediction", F.lit(0.0)).select(*cols)
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    write_dates(out, out_path)
     return spark.read.parquet(out_path).select(*cols)
 
 
@@ -236,10 +233,9 @@ def prediction_accuracy_job(spark, root):
 
 
 def compare_models_job(spark, root):
-    lake, out = combined_lake(spark, root)
-    c = complete_cases(scan_layer(spark, lake.combined,
-                                  COMBINED))
-    return accuracy.compare_models(c.drop("prediction"), complete_cases(out))
+    _, out = combined_lake(spark, root)
+    fitted = complete_cases(out)
+    return accuracy.compare_models(fitted.drop("prediction"), fitted)
 
 
 # --- daily jobs ----------------------------------------------------------------------------------
