@@ -91,19 +91,22 @@ def raw_as_table(spark: SparkSession, lake: Lake, feed: str, ds=None) -> DataFra
 
 # --- format --------------------------------------------------------------------------------
 
-def replace_dates(df: DataFrame, dataset: str, ds=None, dates=None) -> None:
+def replace_dates(df: DataFrame, dataset: str, ds=None, dates=None, present=None) -> None:
     """Replace one date, or every date of ``dates`` (all dates of ``df`` when None).
 
     Dates of ``dates`` that end up without rows are overwritten empty, so stale
-    rows of an earlier or interrupted run never survive.
+    rows of an earlier or interrupted run never survive. ``present`` lists the
+    dates ``df`` holds when the caller already knows them; otherwise they are
+    read from ``df`` (one extra pass).
     """
     if ds is not None:
         write_date(df, dataset, ds)
         return
     write_dates(df, dataset)
     if dates:
-        present = {r["ds"] for r in df.select("ds").distinct().collect()}
-        for d in sorted(set(dates) - present):
+        if present is None:
+            present = [r["ds"] for r in df.select("ds").distinct().collect()]
+        for d in sorted(set(dates) - set(present)):
             write_date(df.limit(0), dataset, d)
 
 
@@ -119,11 +122,14 @@ def format_day(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw:
     air = flatten_passthrough(_on_date(air_raw, ds), AIR_NESTED, None, flatten_air_quality)
     weather = flatten_passthrough(_on_date(weather_raw, ds), WEATHER_NESTED, WEATHER_COLUMNS,
                                   flatten_weather)
+    air_present = weather_present = None
     if dates is not None:
         air = air.where(F.col("ds").isin(list(dates)))
         weather = weather.where(F.col("ds").isin(list(dates)))
-    replace_dates(air, lake.formatted_air, ds, dates)
-    replace_dates(weather, lake.formatted_weather, ds, dates)
+        air_present = [r["ds"] for r in air_raw.select("ds").distinct().collect()]
+        weather_present = [r["ds"] for r in weather_raw.select("ds").distinct().collect()]
+    replace_dates(air, lake.formatted_air, ds, dates, air_present)
+    replace_dates(weather, lake.formatted_weather, ds, dates, weather_present)
     out = scan_layer(spark, lake.formatted_air, FORMATTED_AIR, ds)
     return out if dates is None else out.where(F.col("ds").isin(list(dates)))
 
@@ -162,14 +168,14 @@ def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
         scored, model = forest_by_group(rows, len(fit_dates))
         parts.append(scored.select(*COMBINED_COLUMNS))
         if save_models:
-            replace_dates(model, lake.models, ds, fit_dates if ds is None else None)
+            replace_dates(model, lake.models, ds, None)
     if fallback_dates:
         fb = fallback_prediction(joined.where(F.col("ds").isin(fallback_dates)))
         parts.append(fb.select(*COMBINED_COLUMNS))
     out = parts[0] if parts else spark.createDataFrame([], COMBINED)
     for p in parts[1:]:
         out = out.unionByName(p)
-    replace_dates(out, lake.combined, ds, dates)
+    replace_dates(out, lake.combined, ds, dates, [r["ds"] for r in counts])
     fs.delete(spark, joined_path)
     result = scan_layer(spark, lake.combined, COMBINED, ds).select(*COMBINED_COLUMNS)
     return result if dates is None else result.where(F.col("ds").isin(list(dates)))
@@ -248,7 +254,8 @@ def backfill_dates(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_
     """
     pin_utc(spark)
     dates = input_dates(air_raw, weather_raw)
-    todo = [d for d in dates if d not in (completed_dates(spark, lake, dates) if resume else set())]
+    done = completed_dates(spark, lake, dates) if resume else set()
+    todo = [d for d in dates if d not in done]
     if todo:
         format_day(spark, lake, air_raw, weather_raw, dates=todo)
         combine_and_predict(spark, lake, dates=todo)
