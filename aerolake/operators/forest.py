@@ -254,16 +254,23 @@ def fit_forests(data: DataFrame, keys, label: str, features, groups: int,
     state = _cut(rows.select(*keys, "_y", "_x", "_bins", F.posexplode("_w").alias("tree", "_wt"))
                  .where(F.col("_wt") > 0).withColumn("node", F.lit(1)))
     levels = []
-    for depth in range(max_depth + 1):
-        stats = _level_stats(state, keys, seed, len(features))
-        level = _cut(_splits(stats, edges, keys, depth == max_depth))
-        levels.append(level)
-        if depth < max_depth:
-            state = _cut(_advance(state, level, keys, groups))
-    model = levels[0]
-    for level in levels[1:]:
-        model = model.unionByName(level)
-    return _materialise(model, folder, "model")
+    try:
+        for depth in range(max_depth + 1):
+            stats = _level_stats(state, keys, seed, len(features))
+            # A level's split table is small and its plan shallow (it reads the
+            # checkpointed pairs), so it is only kept in memory until the model is written.
+            level = _splits(stats, edges, keys, depth == max_depth).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            levels.append(level)
+            if depth < max_depth:
+                state = _cut(_advance(state, level, keys, groups))
+        model = levels[0]
+        for level in levels[1:]:
+            model = model.unionByName(level)
+        return _materialise(model, folder, "model")
+    finally:
+        for level in levels:
+            level.unpersist()
 
 
 def predict_forests(data: DataFrame, model: DataFrame, keys, features, groups: int,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from aerolake.operators.combine import complete_cases, join_feeds, trainable_cou
 from aerolake.operators.flatten import (AIR_NESTED, WEATHER_NESTED, flatten_air_quality,
                                         flatten_passthrough, flatten_weather)
 from aerolake.operators.model import fallback_prediction, forest_by_group
-from aerolake.operators.publish import conform_to_mapping, index_documents
+from aerolake.operators.publish import checked_documents
 from aerolake.schemas import (AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR,
                               FORMATTED_WEATHER, JOINED, WEATHER_COLUMNS, WEATHER_RAW)
 from aerolake.session import pin_utc, scratch_path
@@ -203,10 +204,11 @@ def index_day(spark: SparkSession, lake: Lake, index: SearchIndex, ds=None) -> D
     """
     pin_utc(spark)
     combined = scan_layer(spark, lake.combined, COMBINED, ds)
-    docs = index_documents(combined)
-    checked = conform_to_mapping(docs)
+    checked = checked_documents(combined).persist(StorageLevel.MEMORY_AND_DISK)
     load_documents(index, checked)
-    return docs
+    rejects = checked.where(~F.col("accepted")).select("doc_id", "document", "reason", "ds")
+    replace_dates(rejects, lake.path("index", "rejects"), ds)
+    return checked.select("doc_id", "ds", "document")
 
 
 # --- the whole day -------------------------------------------------------------------------

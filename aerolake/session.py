@@ -35,14 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     A cluster sets it to a shared file system so lineage cuts survive a lost
-    executor. Only when nothing is configured (a local test session) do we
-    choose a folder ourselves, and we record it in the session so every job
-    of this session agrees on it.
+    executor; a cluster session without it is refused. Only a local session
+    with nothing configured gets a temporary folder of our choosing, recorded
+    in the session so every job of the session agrees on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares; "
+                               "intermediate tables and checkpoints are written there")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"aerolake-checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
