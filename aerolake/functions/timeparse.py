@@ -49,12 +49,6 @@ def utc_hour_of_day(ts) -> Column:
     return F.floor(F.pmod(micros, F.lit(_MICROS_PER_DAY)) / _MICROS_PER_HOUR).cast("int")
 
 
-def utc_hour_start(ts) -> Column:
-    """Start of the UTC hour an instant falls in."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(micros / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
-
-
 def utc_hour_index(ts) -> Column:
     """Hours since the epoch: an integer key for equi-joins on the UTC hour."""
     return F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_HOUR)

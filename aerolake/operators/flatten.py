@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.timeparse import parse_reading_time
-from aerolake.schemas import AIR_COLUMNS, FORMATTED_AIR
+from aerolake.schemas import AIR_COLUMNS
 
 AIR_NESTED = "current"
 WEATHER_NESTED = "current_weather"
@@ -68,10 +68,6 @@ def flatten_passthrough(df: DataFrame, nested: str = AIR_NESTED,
     return df
 
 
-def empty_formatted_air(spark) -> DataFrame:
-    return spark.createDataFrame([], FORMATTED_AIR)
-
-
 def parse_timestamp_texts(raw: DataFrame) -> DataFrame:
     """Each distinct non-null reading-time text with the UTC instant it denotes."""
     texts = raw.select(F.col("current.time").alias("time_text")).where(

@@ -108,12 +108,3 @@ def write_date(df: DataFrame, dataset: str, ds) -> None:
     """
     body = df.drop("ds") if "ds" in df.columns else df
     body.write.mode("overwrite").parquet(partition_path(dataset, ds))
-
-
-def dates_in(spark: SparkSession, dataset: str) -> list[dt.date]:
-    """The dates a dataset holds, from its folder names (no data is read)."""
-    out = []
-    for name in fs.list_dirs(spark, dataset):
-        if name.startswith("ds="):
-            out.append(dt.date.fromisoformat(name[3:]))
-    return sorted(out)
