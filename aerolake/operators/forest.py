@@ -191,7 +191,8 @@ def _splits(stats: DataFrame, edges: DataFrame, keys, last_level: bool) -> DataF
         *keys, "tree", "node",
         F.when(splits_ok, F.col("feature")).alias("feature"),
         F.when(splits_ok, threshold).alias("threshold"),
-        F.when(~splits_ok, mean).alias("value"))
+        F.when(~splits_ok, mean).alias("value"),
+        F.when(splits_ok, F.col("_best.gain")).alias("gain"))
 
 
 def _materialise(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -237,8 +238,9 @@ def fit_forests(data: DataFrame, keys, label: str, features, groups: int,
     with the split table. Every level is checkpointed, so the plans stay
     shallow and a lost executor costs one level, not the whole fit.
     Returns the model as a table of nodes: ``keys, tree, node, feature,
-    threshold, value``; split nodes carry a feature index and threshold
-    (greater goes right), leaves a value.
+    threshold, value, gain``; split nodes carry a feature index, threshold
+    (greater goes right) and the bootstrap-weighted squared error the split
+    removed, leaves a value.
     """
     keys = _keys(keys)
     features = list(features)
@@ -313,3 +315,18 @@ def predict_forests(data: DataFrame, model: DataFrame, keys, features, groups: i
     cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in point]
     joined = data.join(preds, cond, "left")
     return joined.select(*data.columns, out)
+
+
+def feature_importance(model: DataFrame, keys, features) -> DataFrame:
+    """Per group and feature: squared error its splits removed, and its share of the group's total."""
+    keys = _keys(keys)
+    names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("feature") + 1)
+    g = (model.where(F.col("feature").isNotNull())
+         .groupBy(*keys, names.alias("feature")).agg(F.sum("gain").alias("gain")))
+    full = g.select(*keys).distinct().crossJoin(
+        model.sparkSession.createDataFrame([(f,) for f in features], "feature string"))
+    out = full.join(g, [*keys, "feature"], "left").withColumn(
+        "gain", F.coalesce(F.col("gain"), F.lit(0.0)))
+    total = F.sum("gain").over(Window.partitionBy(*keys)) if keys else F.sum("gain").over(
+        Window.partitionBy())
+    return out.withColumn("share", F.when(total > 0, F.col("gain") / total))

@@ -189,7 +189,8 @@ def read_models(spark: SparkSession, lake: Lake, ds=None) -> DataFrame:
                            T.StructField("node", T.IntegerType()),
                            T.StructField("feature", T.IntegerType()),
                            T.StructField("threshold", T.DoubleType()),
-                           T.StructField("value", T.DoubleType())])
+                           T.StructField("value", T.DoubleType()),
+                           T.StructField("gain", T.DoubleType())])
     return scan_layer(spark, lake.models, schema, ds)
 
 

@@ -174,6 +174,13 @@ def fit_forest_job(spark, root):
     return daily.read_models(spark, lake)
 
 
+def forest_feature_importance_job(spark, root):
+    """Per date: how much of the squared error temperature and wind speed each removed."""
+    from aerolake.operators.forest import feature_importance
+    lake, _ = combined_lake(spark, root)
+    return feature_importance(daily.read_models(spark, lake), ["ds"], list(model.FEATURES))
+
+
 def fallback_prediction_job(spark, root):
     j = joined(spark, root)
     counts = trainable_count(j).where(~F.col("fit")).select("ds")

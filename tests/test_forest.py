@@ -69,3 +69,16 @@ def test_equal_features_equal_predictions(spark, planted):
     spread = scored.groupBy("ds", *FEATURES).agg(
         (F.max("prediction") - F.min("prediction")).alias("d"))
     assert spread.agg(F.max("d")).first()[0] == 0.0
+
+
+def test_feature_importance_finds_the_stronger_feature(spark, planted):
+    model, _ = _fit_predict(planted)
+    imp = forest.feature_importance(model, ["ds"], FEATURES).where(F.col("ds") < "2026-06-04")
+    rows = imp.collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["ds"], {})[r["feature"]] = r["share"]
+    assert len(by_day) == 3
+    for shares in by_day.values():
+        assert abs(sum(shares.values()) - 1.0) < 1e-9
+        assert shares["windspeed"] > shares["temperature"]
