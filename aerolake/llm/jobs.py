@@ -2,16 +2,57 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import simhash
+from aerolake.llm import byte_bpe, simhash, token_counts, token_files
+from aerolake.session import scratch_path
+
+#: Closes each document in the token files.
+END_ID = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the bytes per document."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    coded = _table(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return coded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens that fit, and truncated totals, for every context limit."""
+    counts = token_counts.token_count(F.col("text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return token_counts.length_report(_table(spark, root, "documents").select(counts.alias("n_tokens")))
+
+
+def token_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's ids as packed files and read them back: place, length and checksum of each."""
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in ids], pa.int64())
+
+    folder = scratch_path(spark, "token-files")
+    token_files.write(_table(spark, root, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_ID)
+    return token_files.read(spark, folder).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+
+
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: fingerprint and smallest reachable id per document."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
