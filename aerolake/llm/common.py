@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.session import scratch_path
@@ -41,3 +41,8 @@ def running_totals(df: DataFrame, by: list[str], order: str, values: list[str],
     return within.join(starts.alias("b"), same).select(
         *[F.col(f"a.{c}") for c in df.columns],
         *[(F.col(f"a.before_{v}") + F.col(f"b._start_{v}")).alias(f"before_{v}") for v in values])
+
+
+def let(value: Column, use) -> Column:
+    """`use(value)` with the value computed once, however often and however deep in lambdas it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import byte_bpe, simhash, token_counts, token_files
+from aerolake.llm import byte_bpe, chat, fingerprints, licences, line_dedup, simhash, token_counts, token_files
 from aerolake.session import scratch_path
 
 #: Closes each document in the token files.
@@ -57,3 +57,33 @@ def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: fingerprint and smallest reachable id per document."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", F.expr("lower(lpad(hex(fp), 16, '0'))").alias("fingerprint"), "component_id")
+
+
+def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without runs of over 50 words that repeat earlier lines."""
+    return line_dedup.dedup_lines(_table(spark, root, "documents"))
+
+
+def chat_format_job(spark: SparkSession, root: str) -> DataFrame:
+    """All logged conversations as training texts, each in its longest snapshot."""
+    return chat.render(_table(spark, root, "conversations"))
+
+
+def license_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that documents state."""
+    return licences.scan(_table(spark, root, "documents"))
+
+
+def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose last quarter begins the next document."""
+    rows = fingerprints.beside_next(_table(spark, root, "documents").select("doc_id", "text"),
+                                    lambda r: r.withColumn("fp", fingerprints.sketch(F.col("text"))))
+    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    quarter = F.floor(F.length(text) / 4).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - quarter), F.substring(following, F.lit(1), quarter))
+    both = rows.withColumn("edited", edited).withColumn("edited_fp", fingerprints.sketch(F.col("edited")))
+    return both.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("fp")).alias("fingerprint"), fingerprints.as_text(F.col("edited_fp")).alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
+        fingerprints.resemblance(F.col("fp"), F.coalesce("next_fp", F.array().cast("array<bigint>"))).alias("near_next"))
