@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import byte_bpe, chat, fingerprints, licences, line_dedup, simhash, token_counts, token_files
+from aerolake.llm import (byte_bpe, chat, decontaminate, fingerprints, licences, line_dedup, quality, simhash,
+                          token_counts, token_files)
 from aerolake.session import scratch_path
 
 #: Closes each document in the token files.
@@ -87,3 +88,13 @@ def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.as_text(F.col("fp")).alias("fingerprint"), fingerprints.as_text(F.col("edited_fp")).alias("edited_fingerprint"),
         fingerprints.resemblance(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
         fingerprints.resemblance(F.col("fp"), F.coalesce("next_fp", F.array().cast("array<bigint>"))).alias("near_next"))
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that read like those labelled good, with their perplexity."""
+    return quality.readable(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def decontaminate_job(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that contain no benchmark question."""
+    return decontaminate.without_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
