@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
+from aerolake.llm.pieces import PieceIds, by_size, lists
+
 #: How the rank files' vocabularies split a text before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters split at once, pieces remembered and array cells merged at once; each bounds a worker's memory only.
-_CHARS, _KNOWN, _CELLS = 1 << 20, 300_000, 1 << 21
+#: Array cells merged at once, which bounds a worker's memory.
+_CELLS = 1 << 21
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -38,7 +39,7 @@ class Codec:
         self.ranks = read_ranks(path)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = PieceIds()
         self.octets = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.none = max(self.tokens) + 1  # stands beside the ends of a piece and merges with nothing
         pairs = {self._pair(self.ranks[token[:i]], self.ranks[token[i:]]): rank
@@ -56,8 +57,8 @@ class Codec:
         found = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[found] == pair, self.merged[found] << 32 | at, _NEVER)
 
-    def _merge(self, pieces: list[bytes], leaves: int) -> list[tuple[int, ...]]:
-        """Token ids of pieces that have at most `leaves` - 2 bytes, a power of two."""
+    def _merge(self, pieces: list[bytes], leaves: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens each piece has, and the ids of all; no piece has over `leaves` - 2 bytes, a power of two."""
         rows, lengths = len(pieces), np.fromiter(map(len, pieces), np.int64)
         at = np.arange(leaves)
         ids = np.full((rows, leaves), self.none)
@@ -84,33 +85,26 @@ class Codec:
                 node >>= 1
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
         live = ids != self.none
-        flat, ends = ids[live].tolist(), live.sum(axis=1).cumsum().tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+        return live.sum(axis=1), ids[live]
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces not met before."""
+        whole = [p for p in pieces if p.encode() in self.ranks]
+        self.known.add(whole, [1] * len(whole), [self.ranks[p.encode()] for p in whole])
         alike: dict[int, list[str]] = {}
-        for piece in pieces:
-            octets = piece.encode()
-            if octets in self.ranks:
-                self.known[piece] = (self.ranks[octets],)
-            else:
-                alike.setdefault(1 << (len(octets) + 1).bit_length(), []).append(piece)
+        for piece in pieces.difference(whole):
+            alike.setdefault(1 << (len(piece.encode()) + 1).bit_length(), []).append(piece)
         for leaves, group in alike.items():
             step = max(1, _CELLS // leaves)
             for i in range(0, len(group), step):
                 part = group[i:i + step]
-                self.known.update(zip(part, self._merge([p.encode() for p in part], leaves), strict=True))
+                self.known.add(part, *self._merge([p.encode() for p in part], leaves))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         split = [self.split(text) for text in texts]
-        pieces = set(chain.from_iterable(split))
-        if len(self.known) > _KNOWN:
-            self.known.clear()
-        self._learn(pieces - self.known.keys())
-        ids = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, s)), np.int32) for s in split]
+        self._learn(self.known.missing(split))
+        return self.known.spell(split)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -121,25 +115,6 @@ def codec(path: str, pattern: str = PATTERN) -> Codec:
     return Codec(path, pattern)
 
 
-def by_size(texts: pa.Array, chars: int = _CHARS):
-    """Lists of texts, nulls as empty ones, that have about so many characters together."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        size += len(part[-1])
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
-def lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    """An Arrow list of each array of 32-bit numbers."""
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *arrays]))
-
-
 def encode(text, path: str, pattern: str = PATTERN):
     """The token ids of a text column, without special tokens. A null text has no ids, like an empty one.
 
@@ -149,7 +124,8 @@ def encode(text, path: str, pattern: str = PATTERN):
     def ids(texts: pa.Array) -> pa.Array:
         return lists([x for part in by_size(texts) for x in codec(path, pattern).encode(part)])
 
-    return ids(text)
+    # Else the planner may repeat the encoding for each use of its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids, path: str):

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.byte_bpe import by_size
+from aerolake.llm.pieces import by_size
 
 #: Words of a template in a window, and how many of them at least are no placeholders.
 WINDOW, LITERAL = 8, 5

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.byte_bpe import by_size
 from aerolake.llm.common import saved, small_side
+from aerolake.llm.pieces import by_size
 
 ORDER = 4
 #: One of so many trusted documents is held out to set the limits.

@@ -9,8 +9,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.byte_bpe import PATTERN, by_size, read_ranks
-from aerolake.llm.common import running_totals
+from aerolake.llm.byte_bpe import PATTERN, read_ranks
+from aerolake.llm.common import running_totals, saved
+from aerolake.llm.pieces import by_size
 
 #: Lengths that are summed as one range; lengths are few, so a few ranges hold them all.
 _RANGE = 4096
@@ -38,7 +39,8 @@ def length_report(lengths: DataFrame) -> DataFrame:
     if cut at the limit. Limits between two lengths follow from the lower one: each token more adds one per
     longer document. Null lengths are left out; an empty table gives no rows.
     """
-    histogram = (lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counted = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    histogram = (saved(counted, "lengths")
                  .withColumns({"tokens": F.col("n_tokens") * F.col("documents"), "down": -F.col("n_tokens")}))
     longer = running_totals(histogram, [], "down", ["documents"], _RANGE) \
         .withColumnRenamed("before_documents", "longer_documents")

@@ -4,7 +4,8 @@ Each file is a Parquet file whose rows are blocks of whole documents: `part` and
 the ids that come earlier in the part, `doc_ids` the documents, `ends` where each one ends among the block's ids,
 and `words` the ids themselves in little-endian 64-bit words. The low four bits of a word select how many ids it
 holds and how wide they are; the widest layout, a single id of 60 bits, is the escape for ids that fit no other.
-The layouts say where the ids of each word start, so a block is packed and read as arrays, not id by id.
+Every 256 ids begin a new word, and `offsets` counts the words before each such run. Runs are thus packed and read
+side by side as arrays, not id by id.
 """
 
 from __future__ import annotations
@@ -21,53 +22,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerolake.llm.byte_bpe import by_size, lists
 from aerolake.llm.common import running_totals
+from aerolake.llm.pieces import PieceIds, by_size, lists
 
 #: Ids in a word by selector, and the bits of each.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-_KNOWN = 300_000
-_BLOCK = "part int, block int, before bigint, doc_ids array<bigint>, ends array<int>, words binary"
+#: Ids that are packed on their own.
+RUN = 256
+_BLOCK = "part int, block int, before bigint, doc_ids array<bigint>, ends array<int>, offsets array<int>, words binary"
 
 
-def pack(ids: np.ndarray) -> bytes:
-    """Ids of at most 60 bits as words; each takes as many of the next ids as one layout can hold."""
-    ids = np.asarray(ids, np.uint64)
-    padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    at = np.arange(len(padded))
-    choice = np.full(len(padded), len(COUNTS) - 1)
+def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Ids of at most 60 bits as words, and the number of words before each run of ids.
+
+    Each word takes as many of the next ids as one layout can hold; past the end of a run come zeros.
+    """
+    runs = -(-len(ids) // RUN)
+    padded = np.zeros((runs, RUN + COUNTS[0]), np.uint64)
+    full = np.zeros(runs * RUN, np.uint64)
+    full[:len(ids)] = ids
+    padded[:, :RUN] = full.reshape(runs, RUN)
+    at = np.arange(padded.shape[1])
+    choice = np.full(padded.shape, len(COUNTS) - 1)
     for selector in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(padded >> np.uint64(WIDTHS[selector]) > 0, at, len(padded))
-        room = np.minimum.accumulate(wide[::-1])[::-1] - at  # ids up to the next one that is too wide
+        wide = np.where(padded >> np.uint64(WIDTHS[selector]) > 0, at, len(at))
+        room = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1] - at  # ids up to the next one that is too wide
         choice[room >= COUNTS[selector]] = selector
-    following, starts, here = (at + COUNTS[choice]).tolist(), [], 0
-    while here < len(ids):
-        starts.append(here)
-        here = following[here]
-    starts = np.array(starts, np.int64)
-    selectors = choice[starts]
+    begins, run, here = np.zeros(padded.shape, bool), np.arange(runs), np.zeros(runs, np.int64)
+    while len(run):
+        begins[run, here] = True
+        here = here + COUNTS[choice[run, here]]
+        run, here = run[here < RUN], here[here < RUN]
+    starts, selectors, padded = np.flatnonzero(begins), choice[begins], padded.reshape(-1)
     words = selectors.astype("<u8")
     for selector in np.unique(selectors):
         chosen = np.flatnonzero(selectors == selector)
         for k in range(COUNTS[selector]):
             words[chosen] |= padded[starts[chosen] + k] << np.uint64(4 + k * WIDTHS[selector])
-    return words.tobytes()
+    sizes = begins.sum(axis=1)
+    return (np.cumsum(sizes) - sizes).astype(np.int32), words.tobytes()
 
 
-def unpack(words: bytes, n: int) -> np.ndarray:
+def unpack(offsets: np.ndarray, words: bytes, n: int) -> np.ndarray:
     """The first n ids of packed words."""
     words = np.frombuffer(words, "<u8")
     selectors = (words & np.uint64(15)).astype(np.int64)
-    starts = np.cumsum(COUNTS[selectors]) - COUNTS[selectors]
-    ids = np.zeros(n + COUNTS[0], np.uint64)
-    for selector in np.unique(selectors):
-        chosen = np.flatnonzero(selectors == selector)
-        for k in range(COUNTS[selector]):
-            ids[starts[chosen] + k] = words[chosen] >> np.uint64(4 + k * WIDTHS[selector]) & np.uint64((1 << int(WIDTHS[selector])) - 1)
+    before = np.cumsum(COUNTS[selectors]) - COUNTS[selectors]
+    own = np.repeat(np.arange(len(offsets)), np.diff([*offsets, len(words)]))
+    starts = before - before[offsets][own] + own * RUN
+    ids = np.zeros(len(offsets) * RUN + COUNTS[0], np.uint64)
+    for k in range(COUNTS[0]):  # a run's ids come after the zeros that end the run before it
+        chosen = np.flatnonzero((COUNTS[selectors] > k) & (starts + k < (own + 1) * RUN))
+        width = WIDTHS[selectors[chosen]].astype(np.uint64)
+        ids[starts[chosen] + k] = words[chosen] >> (np.uint64(4) + np.uint64(k) * width) & (np.uint64(1) << width) - np.uint64(1)
     return ids[:n]
 
 
+def _words(run: str) -> int:
+    """How many words the tokenizer makes of a run of characters, if it is a plain word, perhaps with a mark; else 0."""
+    stem = run[:-1] if run[-1] in ".," else run
+    plain = stem.isalpha() and (stem.isascii() or stem.lower().isalpha() and unicodedata.is_normalized("NFC", stem))
+    return plain and 1 + (stem is not run)
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer file whose tokens never reach across white space.
 
@@ -76,39 +94,27 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+        self.known = PieceIds()
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _one_by_one(self, runs: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        self.known.update((run, tuple(e.ids)) for run, e in zip(runs, found, strict=True))
-
     def _learn(self, runs: set[str]) -> None:
         """Plain words go through the tokenizer as one text, cut again after the tokens that end words."""
-        stems = {r: r[:-1] for r in runs if r[-1] in ".,"}
-        plain = [w for w in runs.difference(stems).union(stems.values()) if w not in self.known
-                 and w.lower().isalpha() and unicodedata.is_normalized("NFC", w)]
+        plain = {run: n for run in runs if run and (n := _words(run))}
         ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
-        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(cuts) == len(plain):
-            ids = ids.tolist()
-            self.known.update(zip(plain, (tuple(ids[a:b]) for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
-        self._one_by_one([r for r in {".", ",", *runs} if r not in self.known
-                          and not (r in stems and stems[r].isalpha() and stems[r] in self.known)])
-        for run, stem in stems.items():
-            if run not in self.known:
-                self.known[run] = self.known[stem] + self.known[run[-1]]
+        cuts, words = np.flatnonzero(self.ends[ids]) + 1, np.cumsum([0, *plain.values()])
+        if len(cuts) == words[-1]:
+            self.known.add(list(plain), np.diff(np.concatenate([[0], cuts])[words]), ids)
+            runs = runs - plain.keys()
+        rest = list(runs)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        self.known.add(rest, list(map(len, found)), list(chain.from_iterable(found)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > _KNOWN:
-            self.known = {"": ()}
-        if new := set(chain.from_iterable(split)) - self.known.keys():
-            self._learn(new)
-        ids = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, s)), np.int32) for s in split]
+        self._learn(self.known.missing(split))
+        return self.known.spell(split)
 
 
 @lru_cache(maxsize=1)
@@ -124,12 +130,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
             doc_ids = batch.column("doc_id").slice(done, len(texts))
             done += len(texts)
             ids = list(chain.from_iterable((x, [end_id]) for x in _encoder(path).encode(texts)))
-            ends = np.cumsum([len(x) for x in ids])[1::2]
+            ends = np.cumsum(list(map(len, ids)))[1::2]
+            offsets, words = pack(np.concatenate(ids))
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()),
                 "before": pa.array([before], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), doc_ids.cast(pa.int64())),
-                "ends": lists([ends.astype(np.int32)]), "words": pa.array([pack(np.concatenate(ids))], pa.binary())})
+                "ends": lists([ends.astype(np.int32)]), "offsets": lists([offsets]), "words": pa.array([words], pa.binary())})
             before, block = before + int(ends[-1]), block + 1
 
 
@@ -149,16 +156,16 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     starts = running_totals(sizes, [], "part", ["ids"], 4096).select("part", F.col("before_ids").alias("earlier"))
 
     @F.arrow_udf("array<array<int>>")
-    def documents(words: pa.Array, ends: pa.Array) -> pa.Array:
+    def documents(offsets: pa.Array, words: pa.Array, ends: pa.Array) -> pa.Array:
         found = []
-        for w, e in zip(words, ends, strict=True):
+        for o, w, e in zip(offsets, words, ends, strict=True):
             cuts = e.values.to_numpy()
-            found.append(np.split(unpack(w.as_py(), cuts[-1]).astype(np.int32), cuts[:-1]))
+            found.append(np.split(unpack(o.values.to_numpy(), w.as_py(), cuts[-1]).astype(np.int32), cuts[:-1]))
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), lists(list(chain.from_iterable(found))))
 
     each = blocks.join(starts, "part").select(
         (F.col("before") + F.col("earlier")).alias("first"), "ends",
-        F.posexplode(F.arrays_zip("doc_ids", documents("words", "ends").alias("ids"))).alias("at", "doc"))
+        F.posexplode(F.arrays_zip("doc_ids", documents("offsets", "words", "ends").alias("ids"))).alias("at", "doc"))
     return each.select(F.col("doc.doc_ids").alias("doc_id"),
                        (F.col("first") + F.when(F.col("at") > 0, F.col("ends")[F.col("at") - 1]).otherwise(0)).alias("start"),
                        F.col("doc.ids").alias("ids"))

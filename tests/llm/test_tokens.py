@@ -49,9 +49,9 @@ def test_words_of_any_text(texts):
     assert [f.tolist() for f in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**60 - 1)), max_size=300))
+@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**60 - 1)), max_size=900))
 def test_packing_round_trips(ids):
-    assert token_files.unpack(token_files.pack(np.array(ids, np.uint64)), len(ids)).tolist() == ids
+    assert token_files.unpack(*token_files.pack(np.array(ids, np.uint64)), len(ids)).tolist() == ids
 
 
 def test_token_files(spark, tmp_path):
