@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_READING_TIME = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?"
-                    r"(Z|[+-]\d{2}:\d{2})?$")
+                    r"(Z|[+-]\d{2}:\d{2})?\z")
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000

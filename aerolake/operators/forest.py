@@ -2,8 +2,10 @@
 
 The daily job needs one forest per landing date. Fitting them one by one
 would launch a handful of Spark jobs per date; here every date's trees grow
-together, one tree level per grouped aggregation, so the number of Spark jobs
-is fixed by the tree depth, not by the number of dates, and no date's rows
+together. A tree sees only binned features, so the rows are read once to sum
+the labels per group, cell of bins and tree; every level then works on those
+sums, whose number depends on the bins and not on the rows. The number of Spark
+jobs is fixed by the tree depth, not by the number of dates, and no date's rows
 are ever gathered in one task.
 
 The settings are those of the daily model: 10 trees, depth 5, at most 32
@@ -26,13 +28,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.session import checkpoint_root, scratch_path
+from aerolake.session import scratch_path
 
 TREES = 10
 MAX_DEPTH = 5
@@ -41,11 +42,8 @@ FINE_BINS = 1024
 SEED = 20260512
 # Node keys within one group: tree * NODE_SPAN + node, nodes numbered 1.. in heap order.
 NODE_SPAN = 1 << (MAX_DEPTH + 1)
-# Groups whose whole model may be broadcast to every task: entries per group are at most
-# TREES * (2 ** (MAX_DEPTH + 1) - 1), so this bounds the broadcast to a few hundred MB.
-MAX_BROADCAST_GROUPS = 100_000
-# Labels are summed as exact decimals; products keep at least six decimal places.
-SUM_TYPE = T.DecimalType(24, 10)
+# Labels and their squares are summed as exact decimals, with room for any realistic total.
+SUM_TYPE = T.DecimalType(38, 10)
 
 
 def _poisson_cdf(k_max: int = 12) -> list[float]:
@@ -122,15 +120,21 @@ def _bin_edges(prepared: DataFrame, keys, n_features: int) -> DataFrame:
                     lambda s: s["_t"]).alias("_edges"))
 
 
-def _small(df: DataFrame, groups: int) -> DataFrame:
-    """Broadcast a per-group model table when the number of groups bounds it."""
-    return F.broadcast(df) if groups <= MAX_BROADCAST_GROUPS else df
+def _attach(rows: DataFrame, table: DataFrame, keys) -> DataFrame:
+    return rows.join(table, keys, "left") if keys else rows.crossJoin(F.broadcast(table))
 
 
-def _attach(rows: DataFrame, table: DataFrame, keys, groups: int) -> DataFrame:
-    if not keys:
-        return rows.crossJoin(F.broadcast(table))
-    return rows.join(_small(table, groups), keys, "left")
+def _cells(rows: DataFrame, keys) -> DataFrame:
+    """Bootstrap-weighted label sums per group, cell of bins and tree: the only pass over the rows."""
+    def total(tree: int, value: Column) -> Column:
+        return F.sum((F.element_at("_w", tree + 1) * value).cast(SUM_TYPE)).cast(SUM_TYPE)
+
+    sums = rows.groupBy(*keys, "_bins").agg(*[F.struct(
+        F.lit(t).alias("tree"), F.sum(F.element_at("_w", t + 1).cast("long")).alias("sw"),
+        total(t, F.col("_y")).alias("swy"), total(t, F.col("_y") * F.col("_y")).alias("swyy")).alias(f"_t{t}")
+        for t in range(TREES)])
+    return (sums.select(*keys, "_bins", F.inline(F.array(*[f"_t{t}" for t in range(TREES)])))
+            .where("sw > 0").withColumn("node", F.lit(1)))
 
 
 def _level_stats(state: DataFrame, keys, seed: int, n_features: int) -> DataFrame:
@@ -139,20 +143,18 @@ def _level_stats(state: DataFrame, keys, seed: int, n_features: int) -> DataFram
                                 F.col("node")), F.lit(n_features)).cast("int")
     s = state.withColumn("feature", feature).withColumn(
         "bin", F.element_at(F.col("_bins"), F.col("feature") + 1))
-    y = F.col("_y").cast(SUM_TYPE)
-    wt = F.col("_wt").cast("long")
     return s.groupBy(*keys, "tree", "node", "feature", "bin").agg(
-        F.sum(wt).alias("sw"), F.sum(wt * y).cast(SUM_TYPE).alias("swy"),
-        F.sum(wt * y * y).cast(SUM_TYPE).alias("swyy"))
+        F.sum("sw").alias("sw"), F.sum("swy").cast(SUM_TYPE).alias("swy"),
+        F.sum("swyy").cast(SUM_TYPE).alias("swyy"))
 
 
-def _advance(state: DataFrame, splits: DataFrame, keys, groups: int) -> DataFrame:
-    """Move every (row, tree) pair at a split node to its child; pairs at leaves drop out."""
+def _advance(state: DataFrame, splits: DataFrame, keys) -> DataFrame:
+    """Move every cell at a split node to a child; cells at leaves drop out."""
     sp = splits.where(F.col("feature").isNotNull()).select(
-        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("threshold").alias("_thr"))
-    moved = state.join(_small(sp, groups), [*keys, "tree", "node"], "inner")
-    go_right = (F.element_at(F.col("_x"), F.col("_f") + 1) > F.col("_thr")).cast("int")
-    return moved.withColumn("node", F.col("node") * 2 + go_right).drop("_f", "_thr")
+        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("bin").alias("_b"))
+    moved = state.join(sp, [*keys, "tree", "node"], "inner")
+    go_right = (F.element_at(F.col("_bins"), F.col("_f") + 1) > F.col("_b")).cast("int")
+    return moved.withColumn("node", F.col("node") * 2 + go_right).drop("_f", "_b")
 
 
 def _splits(stats: DataFrame, edges: DataFrame, keys, last_level: bool) -> DataFrame:
@@ -182,14 +184,13 @@ def _splits(stats: DataFrame, edges: DataFrame, keys, last_level: bool) -> DataF
         F.first("tw").alias("tw"), F.first("twy").alias("twy"), F.first("_total").alias("_total"))
     splits_ok = (~F.lit(last_level)) & F.col("_best.gain").isNotNull() \
         & (F.col("_best.gain") > F.greatest(F.lit(1e-12) * F.abs(F.col("_total")), F.lit(1e-300)))
-    with_edges = (best.join(F.broadcast(edges), keys, "inner") if keys
-                  else best.crossJoin(F.broadcast(edges)))
+    with_edges = _attach(best, edges, keys)
     threshold = F.element_at(F.element_at(F.col("_edges"), F.col("feature") + 1),
                              F.col("_best.bin") + 1)
     mean = F.col("twy").cast("double") / F.col("tw").cast("double")
     return with_edges.select(
         *keys, "tree", "node",
-        F.when(splits_ok, F.col("feature")).alias("feature"),
+        F.when(splits_ok, F.col("feature")).alias("feature"), F.col("_best.bin").alias("bin"),
         F.when(splits_ok, threshold).alias("threshold"),
         F.when(~splits_ok, mean).alias("value"),
         F.when(splits_ok, F.col("_best.gain")).alias("gain"))
@@ -206,37 +207,14 @@ def _materialise(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _parallelism(spark) -> int:
-    """Partitions for the working set: at least two per core the cluster offers."""
-    return max(2 * spark.sparkContext.defaultParallelism,
-               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and checkpoint it to the shared checkpoint folder.
-
-    The result has a shallow plan (later levels are planned in constant
-    time), keeps its partitioning, and survives the loss of an executor.
-    """
-    checkpoint_root(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    held.count()
-    out = held.checkpoint(eager=True)
-    held.unpersist()
-    return out
-
-
-def fit_forests(data: DataFrame, keys, label: str, features, groups: int,
+def fit_forests(data: DataFrame, keys, label: str, features,
                 seed: int = SEED, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Fit one forest per group of ``keys`` on the rows of ``data``.
 
-    ``groups`` is the number of distinct keys; it bounds the per-level split
-    tables, which are broadcast when it is below ``MAX_BROADCAST_GROUPS``.
-    Each (row, tree) pair with a positive bootstrap count is tracked with the
-    node it has reached; a level aggregates the pairs' label sums per node and
-    bin, picks the splits, and moves the pairs down one level through a join
-    with the split table. Every level is checkpointed, so the plans stay
-    shallow and a lost executor costs one level, not the whole fit.
+    A level sums the cells per node and bin, picks the splits, and moves the
+    cells down one level through a join with the split table. Levels are
+    written to the shared folder, so the plans stay shallow and a lost executor
+    costs one level, not the whole fit.
     Returns the model as a table of nodes: ``keys, tree, node, feature,
     threshold, value, gain``; split nodes carry a feature index, threshold
     (greater goes right) and the bootstrap-weighted squared error the split
@@ -251,37 +229,25 @@ def fit_forests(data: DataFrame, keys, label: str, features, groups: int,
     bins = F.transform(F.sequence(F.lit(0), F.lit(len(features) - 1)), lambda i: F.size(
         F.filter(F.element_at(F.col("_edges"), i + 1),
                  lambda t: t < F.element_at(F.col("_x"), i + 1))))
-    rows = (_attach(prepared.repartition(_parallelism(spark)), edges, keys, groups)
-            .withColumn("_bins", bins).drop("_edges"))
-    state = _cut(rows.select(*keys, "_y", "_x", "_bins", F.posexplode("_w").alias("tree", "_wt"))
-                 .where(F.col("_wt") > 0).withColumn("node", F.lit(1)))
-    levels = []
-    try:
-        for depth in range(max_depth + 1):
-            stats = _level_stats(state, keys, seed, len(features))
-            # A level's split table is small and its plan shallow (it reads the
-            # checkpointed pairs), so it is only kept in memory until the model is written.
-            level = _splits(stats, edges, keys, depth == max_depth).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            levels.append(level)
-            if depth < max_depth:
-                state = _cut(_advance(state, level, keys, groups))
-        model = levels[0]
-        for level in levels[1:]:
-            model = model.unionByName(level)
-        return _materialise(model, folder, "model")
-    finally:
-        for level in levels:
-            level.unpersist()
-
-
-def predict_forests(data: DataFrame, model: DataFrame, keys, features, groups: int,
+    rows = _attach(prepared, edges, keys).withColumn("_bins", bins)
+    state = _materialise(_cells(rows, keys), folder, "cells")
+    model = None
+    for depth in range(max_depth + 1):
+        stats = _level_stats(state, keys, seed, len(features))
+        level = _materialise(_splits(stats, edges, keys, depth == max_depth), folder, f"level-{depth}")
+        model = level if model is None else model.unionByName(level)
+        if depth < max_depth:
+            state = _materialise(_advance(state, level, keys), folder, f"cells-{depth}")
+    return _materialise(model.drop("bin"), folder, "model")
+
+
+def predict_forests(data: DataFrame, model: DataFrame, keys, features,
                     out: str = "prediction", max_depth: int = MAX_DEPTH) -> DataFrame:
     """Add the mean of the group's tree predictions to every row of ``data``.
 
     A prediction depends only on the group and the feature values, so each
     distinct (group, features) point is routed once: every tree walks it down
-    through one broadcast join per level with the split table and a last one
+    through one join per level with the split table and a last one
     with the leaves, and the trees' values are averaged in tree order (the
     same sum whatever the partitioning). The predictions then join back to
     the rows on the point. Trees that drew no rows, and groups without a
@@ -295,16 +261,15 @@ def predict_forests(data: DataFrame, model: DataFrame, keys, features, groups: i
              .select(*point, x.alias("_xp"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
                      .alias("tree"))
              .withColumn("node", F.lit(1)))
-    splits = _small(model.where(F.col("feature").isNotNull()).select(
-        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("threshold").alias("_thr")),
-        groups)
+    splits = model.where(F.col("feature").isNotNull()).select(
+        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("threshold").alias("_thr"))
     for _ in range(max_depth):
         j = pairs.join(splits, [*keys, "tree", "node"], "left")
         go_right = (F.element_at(F.col("_xp"), F.col("_f") + 1) > F.col("_thr")).cast("int")
         pairs = j.withColumn("node", F.when(F.col("_f").isNotNull(), F.col("node") * 2 + go_right)
                              .otherwise(F.col("node"))).drop("_f", "_thr")
-    leaves = _small(model.where(F.col("value").isNotNull()).select(
-        *keys, "tree", "node", F.col("value").alias("_v")), groups)
+    leaves = model.where(F.col("value").isNotNull()).select(
+        *keys, "tree", "node", F.col("value").alias("_v"))
     valued = pairs.join(leaves, [*keys, "tree", "node"], "left").where(F.col("_v").isNotNull())
     ordered = F.array_sort(F.collect_list(F.struct("tree", "_v")))
     renamed = {c: f"_p{i}" for i, c in enumerate(point)}

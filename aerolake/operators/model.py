@@ -37,16 +37,15 @@ def assemble_features(df: DataFrame, features=FEATURES, out: str = "features",
     return assembled
 
 
-def forest_by_group(complete: DataFrame, groups: int, keys=("ds",), label: str = LABEL,
+def forest_by_group(complete: DataFrame, keys=("ds",), label: str = LABEL,
                     features=FEATURES, seed: int = FOREST_SEED) -> tuple[DataFrame, DataFrame]:
     """Fit one forest per group on exactly its rows and score those rows in-sample.
 
     Returns ``(scored, model)``: the rows with ``prediction`` added, and the
-    model as a table of tree nodes per group. ``groups`` is the number of
-    distinct keys in ``complete``.
+    model as a table of tree nodes per group.
     """
-    model = forest.fit_forests(complete, list(keys), label, list(features), groups, seed)
-    scored = forest.predict_forests(complete, model, list(keys), list(features), groups)
+    model = forest.fit_forests(complete, list(keys), label, list(features), seed)
+    scored = forest.predict_forests(complete, model, list(keys), list(features))
     return scored, model
 
 

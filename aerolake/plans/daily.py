@@ -2,17 +2,18 @@
 
 Each job reads the layer the previous one wrote, never the responses again,
 and replaces exactly the dates it processes. Called with ``ds=None`` a job
-processes every date its input holds in one pass, which is how a backfill
-runs; the per-date forests are the only part that runs date by date.
+processes every date its input holds in one pass, which is how a backfill runs.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.operators import ingest
 from aerolake.operators.combine import complete_cases, join_feeds, trainable_count
@@ -33,6 +34,16 @@ FAILURES_SCHEMA = ("fetch_id BIGINT, loc_id BIGINT, name STRING, fetched_at TIME
                    "status INT, reason STRING, recovered BOOLEAN, feed STRING, ds DATE")
 
 
+MODEL_SCHEMA = T.StructType([
+    T.StructField("ds", T.DateType()), T.StructField("tree", T.IntegerType()),
+    T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("value", T.DoubleType()),
+    T.StructField("gain", T.DoubleType())])
+#: Dates that a backfill finishes and marks together.
+DATES_PER_STEP = 60
+log = logging.getLogger(__name__)
+
+
 def _on_date(df: DataFrame, ds) -> DataFrame:
     return df if ds is None else df.where(F.col("ds") == F.lit(ds_text(ds)).cast("date"))
 
@@ -59,14 +70,19 @@ def land_raw_feeds(spark: SparkSession, lake: Lake, fetches: DataFrame, ds=None)
 
 
 def _write_units(df: DataFrame, dataset: str, ds, log: DataFrame) -> None:
-    """Replace the (feed, ds) units of ``df``; for one run date, replace both feeds."""
+    """Replace every (feed, ds) unit of the log, also without rows; for one run date, both feeds."""
     if ds is not None:
         for feed in ("air_quality", "weather"):
             path = f"{dataset}/feed={feed}/ds={ds_text(ds)}"
             df.where(F.col("feed") == feed).drop("feed", "ds").write.mode("overwrite").parquet(path)
         return
-    (df.repartition("feed", "ds").write.mode("overwrite")
+    (df.hint("rebalance", "feed", "ds").write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "ds").parquet(dataset))
+    filled = {tuple(r) for r in df.select("feed", "ds").distinct().collect()}
+    for feed, day in {tuple(r) for r in log.select("feed", "ds").distinct().collect()} - filled:
+        path = f"{dataset}/feed={feed}/ds={ds_text(day)}"
+        if fs.exists(spark := df.sparkSession, path):
+            spark.createDataFrame([], df.drop("feed", "ds").schema).write.mode("overwrite").parquet(path)
 
 
 def read_raw(spark: SparkSession, lake: Lake, feed: str | None = None, ds=None) -> DataFrame:
@@ -83,7 +99,6 @@ def raw_as_table(spark: SparkSession, lake: Lake, feed: str, ds=None) -> DataFra
     """Landed payloads of one feed read with that feed's declared raw schema."""
     schema = AIR_RAW if feed == "air_quality" else WEATHER_RAW
     body = [f for f in schema.fields if f.name != "ds"]
-    from pyspark.sql import types as T
     payload_schema = T.StructType(body)
     p = read_raw(spark, lake, feed, ds).select(
         "ds", F.from_json("payload", payload_schema).alias("p"))
@@ -108,7 +123,8 @@ def replace_dates(df: DataFrame, dataset: str, ds=None, dates=None, present=None
         if present is None:
             present = [r["ds"] for r in df.select("ds").distinct().collect()]
         for d in sorted(set(dates) - set(present)):
-            write_date(df.limit(0), dataset, d)
+            if fs.exists(df.sparkSession, partition_path(dataset, d)):
+                write_date(df.sparkSession.createDataFrame([], df.schema), dataset, d)
 
 
 def format_day(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw: DataFrame,
@@ -166,10 +182,14 @@ def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
     parts = []
     if fit_dates:
         rows = complete_cases(joined.where(F.col("ds").isin(fit_dates)))
-        scored, model = forest_by_group(rows, len(fit_dates))
+        scored, model = forest_by_group(rows)
         parts.append(scored.select(*COMBINED_COLUMNS))
         if save_models:
-            replace_dates(model, lake.models, ds, None)
+            replace_dates(model, lake.models, ds, dates or [r["ds"] for r in counts], fit_dates)
+    elif save_models:
+        for d in [ds] if ds is not None else dates or fallback_dates:
+            if fs.exists(spark, partition_path(lake.models, d)):
+                write_date(spark.createDataFrame([], MODEL_SCHEMA), lake.models, d)
     if fallback_dates:
         fb = fallback_prediction(joined.where(F.col("ds").isin(fallback_dates)))
         parts.append(fb.select(*COMBINED_COLUMNS))
@@ -184,14 +204,7 @@ def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
 
 def read_models(spark: SparkSession, lake: Lake, ds=None) -> DataFrame:
     """The saved per-date forests: one row per tree node."""
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("ds", T.DateType()), T.StructField("tree", T.IntegerType()),
-                           T.StructField("node", T.IntegerType()),
-                           T.StructField("feature", T.IntegerType()),
-                           T.StructField("threshold", T.DoubleType()),
-                           T.StructField("value", T.DoubleType()),
-                           T.StructField("gain", T.DoubleType())])
-    return scan_layer(spark, lake.models, schema, ds)
+    return scan_layer(spark, lake.models, MODEL_SCHEMA, ds)
 
 
 # --- index ---------------------------------------------------------------------------------
@@ -205,10 +218,13 @@ def index_day(spark: SparkSession, lake: Lake, index: SearchIndex, ds=None) -> D
     """
     pin_utc(spark)
     combined = scan_layer(spark, lake.combined, COMBINED, ds)
-    checked = checked_documents(combined).persist(StorageLevel.MEMORY_AND_DISK)
-    load_documents(index, checked)
+    staged, shaped = scratch_path(spark, "documents"), checked_documents(combined)
+    shaped.write.parquet(staged)
+    checked = spark.read.schema(shaped.schema).parquet(staged)
+    log.info("sent %s documents to the index", load_documents(index, checked))
     rejects = checked.where(~F.col("accepted")).select("doc_id", "document", "reason", "ds")
-    replace_dates(rejects, lake.path("index", "rejects"), ds)
+    dates = None if ds is not None else [r["ds"] for r in checked.select("ds").distinct().collect()]
+    replace_dates(rejects, lake.path("index", "rejects"), ds, dates)
     return checked.select("doc_id", "ds", "document")
 
 
@@ -231,12 +247,12 @@ def run_day(spark: SparkSession, lake: Lake, fetches: DataFrame, index: SearchIn
 
 # --- backfill ------------------------------------------------------------------------------
 
-def marker_path(lake: Lake, ds) -> str:
-    return f"{partition_path(lake.markers, ds)}/_COMPLETE"
+def marker_path(lake: Lake, run: str, ds) -> str:
+    return f"{partition_path(f'{lake.markers}/run={run}', ds)}/_COMPLETE"
 
 
-def completed_dates(spark: SparkSession, lake: Lake, dates) -> set:
-    return {d for d in dates if fs.exists(spark, marker_path(lake, d))}
+def completed_dates(spark: SparkSession, lake: Lake, run: str, dates) -> set:
+    return {d for d in dates if fs.exists(spark, marker_path(lake, run, d))}
 
 
 def input_dates(air_raw: DataFrame, weather_raw: DataFrame) -> list:
@@ -246,24 +262,27 @@ def input_dates(air_raw: DataFrame, weather_raw: DataFrame) -> list:
 
 
 def backfill_dates(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw: DataFrame,
-                   resume: bool = True, on_date_done: Callable | None = None) -> DataFrame:
+                   run: str | None = None, on_date_done: Callable | None = None) -> DataFrame:
     """Reprocess every landed date from the raw tables: format, then combine and score.
 
     Each date is formatted and scored on its own data only, so the result
-    equals running the daily job date by date. A completion marker is written
-    per date once its combined rows are in place; with ``resume`` a restart
-    skips marked dates and rewrites every other date entirely, so a date half
-    written by a stopped run is never doubled. Never calls the services.
+    equals running the daily job date by date. Dates are finished in
+    groups, and each gets a completion marker of this run once its combined rows
+    are in place. Called again with the name of a stopped ``run``, it skips marked
+    dates and rewrites every other date entirely, so a half-written date is never
+    doubled; without a name every date is processed anew. Never calls the services.
     """
     pin_utc(spark)
     dates = input_dates(air_raw, weather_raw)
-    done = completed_dates(spark, lake, dates) if resume else set()
+    run = run or uuid.uuid4().hex
+    done = completed_dates(spark, lake, run, dates)
     todo = [d for d in dates if d not in done]
-    if todo:
-        format_day(spark, lake, air_raw, weather_raw, dates=todo)
-        combine_and_predict(spark, lake, dates=todo)
-        for d in todo:
-            fs.touch(spark, marker_path(lake, d))
+    for at in range(0, len(todo), DATES_PER_STEP):
+        group = todo[at:at + DATES_PER_STEP]
+        format_day(spark, lake, air_raw, weather_raw, dates=group)
+        combine_and_predict(spark, lake, dates=group)
+        for d in group:
+            fs.touch(spark, marker_path(lake, run, d))
             if on_date_done:
                 on_date_done(d)
     return scan_layer(spark, lake.combined, COMBINED).where(

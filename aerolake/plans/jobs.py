@@ -214,7 +214,7 @@ def score_pm10_job(spark, root):
     parts = []
     if fit_dates:
         rows = complete_cases(j.where(F.col("ds").isin(fit_dates)), inputs)
-        scored, _ = model.forest_by_group(rows, len(fit_dates), ("ds",), "pm10", feats)
+        scored, _ = model.forest_by_group(rows, ("ds",), "pm10", feats)
         parts.append(scored.select(*cols))
     if fallback:
         parts.append(model.fallback_prediction(j.where(F.col("ds").isin(fallback))).select(*cols))

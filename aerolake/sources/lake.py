@@ -89,14 +89,13 @@ def scan_layer(spark: SparkSession, dataset: str, schema: T.StructType, ds=None)
     return df.select(*[f.name for f in full.fields])
 
 
-def write_dates(df: DataFrame, dataset: str, partitions: int | None = None) -> None:
+def write_dates(df: DataFrame, dataset: str) -> None:
     """Write rows under ``ds=`` folders, replacing exactly the dates present in ``df``.
 
     Dynamic partition overwrite keeps every date not in ``df``. Rows are
-    clustered by ``ds`` first so each date is written by few tasks.
+    gathered by ``ds`` for few files, and a date with many rows is spread over several tasks.
     """
-    out = df.repartition(partitions, "ds") if partitions else df.repartition("ds")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("ds").parquet(dataset))
 
 

@@ -24,9 +24,9 @@ def planted(spark):
     return spark.createDataFrame(rows, "ds date, temperature double, windspeed double, value double")
 
 
-def _fit_predict(df, groups=4):
-    model = forest.fit_forests(df, ["ds"], "value", FEATURES, groups)
-    return model, forest.predict_forests(df, model, ["ds"], FEATURES, groups)
+def _fit_predict(df):
+    model = forest.fit_forests(df, ["ds"], "value", FEATURES)
+    return model, forest.predict_forests(df, model, ["ds"], FEATURES)
 
 
 def test_forest_learns_planted_signal_within_label_range(spark, planted):
