@@ -31,6 +31,15 @@ def location_requests(locations: DataFrame, feeds: DataFrame) -> DataFrame:
         "loc_id", "name", "feed", url.alias("url"))
 
 
+def identified(responses: DataFrame) -> DataFrame:
+    """Fetched responses as rows of the fetch log, ready to land: the run date and an id are added.
+
+    The id is a hash of feed, point and time of arrival.
+    """
+    return (responses.withColumn("ds", F.to_date("fetched_at"))
+            .withColumn("fetch_id", F.xxhash64("feed", "loc_id", "fetched_at")))
+
+
 def distinct_fetches(fetches: DataFrame) -> DataFrame:
     """Attempts counted once: rows logged twice share a fetch id and are equal."""
     return fetches.dropDuplicates(["fetch_id"])

@@ -41,7 +41,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("gain", T.DoubleType())])
 #: Dates that a backfill finishes and marks together.
 DATES_PER_STEP = 60
-log = logging.getLogger(__name__)
+LOGGER = logging.getLogger(__name__)
 
 
 def _on_date(df: DataFrame, ds) -> DataFrame:
@@ -221,7 +221,7 @@ def index_day(spark: SparkSession, lake: Lake, index: SearchIndex, ds=None) -> D
     staged, shaped = scratch_path(spark, "documents"), checked_documents(combined)
     shaped.write.parquet(staged)
     checked = spark.read.schema(shaped.schema).parquet(staged)
-    log.info("sent %s documents to the index", load_documents(index, checked))
+    LOGGER.info("sent %s documents to the index", load_documents(index, checked))
     rejects = checked.where(~F.col("accepted")).select("doc_id", "document", "reason", "ds")
     dates = None if ds is not None else [r["ds"] for r in checked.select("ds").distinct().collect()]
     replace_dates(rejects, lake.path("index", "rejects"), ds, dates)

@@ -22,20 +22,17 @@ from aerolake.plans import daily
 from aerolake.schemas import AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR
 from aerolake.session import pin_utc, scratch_path
 from aerolake.sources import tables
+from aerolake.sources.http import fetch_feed
 from aerolake.sources.lake import Lake, scan_layer, write_date, write_dates
 from aerolake.sources.search_index import FolderSearchIndex
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def fresh_lake(spark: SparkSession) -> Lake:
     return Lake(scratch_path(spark, "lake"))
 
 
 def fresh_index(spark: SparkSession) -> FolderSearchIndex:
-    return FolderSearchIndex(_local(scratch_path(spark, "index")))
+    return FolderSearchIndex(scratch_path(spark, "index"))
 
 
 def _air(spark, root):
@@ -314,6 +311,21 @@ def location_requests_job(spark, root):
     return ingest.location_requests(tables.locations(spark, root), tables.feeds(spark, root))
 
 
+def _fetch(spark, root, feed):
+    """Today's response for every listed point; points that can't be reached keep a row with the error."""
+    pin_utc(spark)
+    requests = location_requests_job(spark, root).where(F.col("feed") == feed)
+    return ingest.identified(fetch_feed(requests, partitions=spark.sparkContext.defaultParallelism))
+
+
+def fetch_air_quality_job(spark, root):
+    return _fetch(spark, root, "air_quality")
+
+
+def fetch_weather_job(spark, root):
+    return _fetch(spark, root, "weather")
+
+
 def keep_successful_job(spark, root):
     return ingest.keep_successful(_fetches(spark, root))
 
