@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters worked on at once, and pieces remembered; both bound a worker's memory and nothing else.
-CHARS, PIECES = 1 << 20, 1_000_000
+CHARS, PIECES = 1 << 20, 500_000
 
 
 def by_size(texts: pa.Array, chars: int = CHARS):

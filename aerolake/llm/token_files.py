@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerolake.llm.common import running_totals
+from aerolake.llm.common import running_totals, small_side
 from aerolake.llm.pieces import PieceIds, by_size, lists
 
 #: Ids in a word by selector, and the bits of each.
@@ -149,23 +149,22 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     ordered.mapInArrow(lambda batches: _blocks(batches, tokenizer, end_id), _BLOCK).write.parquet(folder)
 
 
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block, one block at a time."""
+    for batch in batches:
+        for first, doc_ids, ends, offsets, words in zip(*batch.columns, strict=True):
+            cuts = np.concatenate([[0], ends.values.to_numpy()])
+            ids = unpack(offsets.values.to_numpy(), words.as_py(), cuts[-1]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": doc_ids.values, "start": pa.array(cuts[:-1] + first.as_py(), pa.int64()),
+                "ids": pa.ListArray.from_arrays(cuts.astype(np.int32), ids)})
+
+
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """`(doc_id, start, ids)` of each document in a folder: `start` counts the ids of all documents before it."""
     blocks = spark.read.schema(_BLOCK).parquet(folder)
     sizes = blocks.groupBy("part").agg(F.sum(F.element_at("ends", -1)).alias("ids"))
     starts = running_totals(sizes, [], "part", ["ids"], 4096).select("part", F.col("before_ids").alias("earlier"))
-
-    @F.arrow_udf("array<array<int>>")
-    def documents(offsets: pa.Array, words: pa.Array, ends: pa.Array) -> pa.Array:
-        found = []
-        for o, w, e in zip(offsets, words, ends, strict=True):
-            cuts = e.values.to_numpy()
-            found.append(np.split(unpack(o.values.to_numpy(), w.as_py(), cuts[-1]).astype(np.int32), cuts[:-1]))
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), lists(list(chain.from_iterable(found))))
-
-    each = blocks.join(starts, "part").select(
-        (F.col("before") + F.col("earlier")).alias("first"), "ends",
-        F.posexplode(F.arrays_zip("doc_ids", documents("offsets", "words", "ends").alias("ids"))).alias("at", "doc"))
-    return each.select(F.col("doc.doc_ids").alias("doc_id"),
-                       (F.col("first") + F.when(F.col("at") > 0, F.col("ends")[F.col("at") - 1]).otherwise(0)).alias("start"),
-                       F.col("doc.ids").alias("ids"))
+    placed = blocks.join(small_side(starts), "part")
+    return placed.select(F.col("before") + F.col("earlier"), "doc_ids", "ends", "offsets", "words") \
+        .mapInArrow(_documents, "doc_id bigint, start bigint, ids array<int>")
