@@ -143,6 +143,30 @@ def daily_city_weather(weather_raw: DataFrame) -> DataFrame:
         F.avg(usable_or_null("precipitation")).alias("precipitation_mean"))
 
 
+def weather_station_drift(weather_raw: DataFrame) -> DataFrame:
+    """Days whose mean temperature leaves the city's mean of the 30 days before by over three deviations.
+
+    Each earlier day with a temperature weighs the same, and at least ten are needed. Rounding to six decimals
+    keeps the last bits of a sum from deciding.
+    """
+    days = daily_city_weather(weather_raw).where(F.col("temperature_mean").isNotNull())
+    history = Window.partitionBy("city_name").orderBy(F.unix_date("reading_day")).rangeBetween(-30, -1)
+    t = F.col("temperature_mean")
+    told = days.select("city_name", "reading_day", "temperature_mean", F.count(t).over(history).alias("days_30d"),
+                       F.avg(t).over(history).alias("mean_30d"), F.stddev_pop(t).over(history).alias("deviation_30d"))
+    return told.where("days_30d >= 10 and round(abs(temperature_mean - mean_30d), 6) > round(3 * deviation_30d, 6)")
+
+
+def pollution_episodes(air_raw: DataFrame, limit: float = 15.0) -> DataFrame:
+    """Unbroken runs of days per city whose mean PM2.5 exceeds ``limit``, with their length and peak."""
+    days = daily_city_pollution(air_raw).where(F.round("pm25_mean", 6) > limit)
+    at = F.row_number().over(Window.partitionBy("city_name").orderBy("reading_day"))
+    runs = days.withColumn("_run", F.unix_date("reading_day") - at)  # equal on consecutive days
+    return runs.groupBy("city_name", "_run").agg(
+        F.min("reading_day").alias("start_day"), F.max("reading_day").alias("end_day"),
+        F.count("*").alias("days"), F.sum("n").alias("n"), F.max("pm25_mean").alias("pm25_peak")).drop("_run")
+
+
 def city_day_features(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """One row per exact city and UTC reading day with both feeds: day-grain means."""
     a = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())

@@ -454,6 +454,15 @@ def distinct_points_approx_job(spark, root):
     return reports.distinct_points_approx(_air(spark, root))
 
 
+def weather_station_drift_job(spark, root):
+    pin_utc(spark)
+    return reports.weather_station_drift(_weather(spark, root))
+
+
+def pollution_episodes_job(spark, root):
+    return reports.pollution_episodes(_air(spark, root))
+
+
 def daily_city_weather_job(spark, root):
     pin_utc(spark)
     return reports.daily_city_weather(_weather(spark, root))
