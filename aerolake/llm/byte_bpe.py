@@ -132,6 +132,6 @@ def decode(ids, path: str):
     """The bytes that a column of token ids stands for; null ids give no bytes."""
     @F.arrow_udf("binary")
     def octets(tokens: pa.Array) -> pa.Array:
-        return pa.array([codec(path).decode(t.as_py() or []) for t in tokens], pa.binary())
+        return pa.array([codec(path).decode(t.values.to_numpy().tolist() if t.is_valid else []) for t in tokens], pa.binary())
 
     return octets(ids)
