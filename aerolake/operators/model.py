@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.values import all_usable, usable
 from aerolake.operators import forest
 
 FOREST_SEED = forest.SEED
@@ -49,6 +50,17 @@ def forest_by_group(complete: DataFrame, keys=("ds",), label: str = LABEL,
     return scored, model
 
 
+def estimate_unmeasured(air: DataFrame, weather: DataFrame, models: DataFrame) -> DataFrame:
+    """PM2.5 for formatted weather rows whose city has no usable reading on that date.
+
+    Each row takes the prediction of its date's saved forest, or 0.0 if none was fitted.
+    """
+    measured = air.where(usable(LABEL)).select("ds", "city_name").distinct()
+    rows = weather.where(all_usable(*FEATURES)).join(measured, ["ds", "city_name"], "left_anti")
+    scored = forest.predict_forests(rows, models, ["ds"], list(FEATURES))
+    return scored.withColumn("prediction", F.coalesce("prediction", F.lit(0.0)))
+
+
 def fallback_prediction(joined: DataFrame) -> DataFrame:
     """Every row kept unfiltered with ``prediction = 0.0``."""
     return joined.withColumn("prediction", F.lit(0.0))

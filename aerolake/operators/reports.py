@@ -143,6 +143,38 @@ def daily_city_weather(weather_raw: DataFrame) -> DataFrame:
         F.avg(usable_or_null("precipitation")).alias("precipitation_mean"))
 
 
+def _nearest_countries(points: DataFrame, places: DataFrame) -> DataFrame:
+    """The country of the place of the same name that lies nearest to each point (haversine; ties: lowest id)."""
+    def half_sine(a, b):
+        return F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+
+    distance = half_sine("latitude", "lat") + F.cos(F.radians("latitude")) * F.cos(F.radians("lat")) * half_sine("longitude", "lon")
+    return points.join(places, "city_name").groupBy("city_name", "latitude", "longitude").agg(
+        F.min_by("country", F.struct(distance, "loc_id")).alias("nearest"))
+
+
+def country_pollution_monthly(air_raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """PM2.5 by country and month with totals per country, per month and for the world.
+
+    A reading belongs to the country of the nearest listed place of its city's name. Distances are only
+    computed for names found in several countries, and once per grid point of the service.
+    """
+    point = ["city_name", "latitude", "longitude"]
+    readings = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull() & all_usable("latitude", "longitude", "value"))
+    months = readings.groupBy(*point, F.trunc(utc_day("timestamp_utc"), "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak"))
+    places = locations.where(all_usable("lat", "lon") & F.col("country").isNotNull()).withColumnRenamed("name", "city_name")
+    names = places.groupBy("city_name").agg(F.min("country").alias("only"), F.max("country").alias("last"))
+    points = air_raw.where(all_usable("latitude", "longitude")).select(*point).distinct()
+    nearest = _nearest_countries(points.join(names.where("only != last"), "city_name", "left_semi"), places)
+    placed = (months.join(names, "city_name", "left").join(nearest, point, "left")
+              .withColumn("country", F.coalesce("nearest", "only")))
+    levels = F.element_at(F.array(*map(F.lit, ["country_month", "country", "month", "world"])), F.grouping_id().cast("int") + 1)
+    return placed.groupingSets([["country", "month"], ["country"], ["month"], []], "country", "month").agg(
+        levels.alias("level"), F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("pm25_mean"),
+        F.max("peak").alias("pm25_max")).select("level", "country", "month", "n", "pm25_mean", "pm25_max")
+
+
 def weather_station_drift(weather_raw: DataFrame) -> DataFrame:
     """Days whose mean temperature leaves the city's mean of the 30 days before by over three deviations.
 

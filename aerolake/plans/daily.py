@@ -8,6 +8,7 @@ processes every date its input holds in one pass, which is how a backfill runs.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from typing import Callable
 
@@ -25,6 +26,7 @@ from aerolake.schemas import (AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR
                               FORMATTED_WEATHER, JOINED, WEATHER_COLUMNS, WEATHER_RAW)
 from aerolake.session import pin_utc, scratch_path
 from aerolake.sources import fs
+from aerolake.sources.http import DEFAULT_TIMEOUT, fetch_feed
 from aerolake.sources.lake import (Lake, ds_text, partition_path, scan_layer, write_date,
                                    write_dates)
 from aerolake.sources.search_index import SearchIndex, load_documents
@@ -44,10 +46,36 @@ DATES_PER_STEP = 60
 LOGGER = logging.getLogger(__name__)
 
 
+#: Hadoop path pattern of a file in a folder named by a date alone.
+_DATED_FILE = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
+
+
 def _on_date(df: DataFrame, ds) -> DataFrame:
     return df if ds is None else df.where(F.col("ds") == F.lit(ds_text(ds)).cast("date"))
 
 
+# --- fetch and land ------------------------------------------------------------------------
+
+def ingest_day(spark: SparkSession, lake: Lake, locations: DataFrame, feeds: DataFrame, ds,
+               transport=None, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Fetch both feeds for every listed location and land the answers under the run date.
+
+    The answers are written once before anything reads them, so no request is sent
+    twice for a later step. Returns each request with its status, null if no
+    answer came, and whether a payload landed.
+    """
+    pin_utc(spark)
+    requests = ingest.location_requests(locations, feeds)
+    answers = fetch_feed(requests, transport, timeout, partitions=spark.sparkContext.defaultParallelism)
+    log = ingest.identified(answers).withColumn("ds", F.lit(ds_text(ds)).cast("date"))
+    staged = scratch_path(spark, "answers")
+    log.write.parquet(staged)
+    log = spark.read.schema(log.schema).parquet(staged)
+    land_raw_feeds(spark, lake, log, ds)
+    return ingest.with_payload(log).select("loc_id", "name", "feed", "url", "ds", "status",
+                                           ingest.ok_flag().alias("landed"))
+
+
 # --- land ----------------------------------------------------------------------------------
 
 def land_raw_feeds(spark: SparkSession, lake: Lake, fetches: DataFrame, ds=None) -> DataFrame:
@@ -228,6 +256,28 @@ def index_day(spark: SparkSession, lake: Lake, index: SearchIndex, ds=None) -> D
     return checked.select("doc_id", "ds", "document")
 
 
+def sync_index(spark: SparkSession, lake: Lake, index: SearchIndex, held: DataFrame) -> DataFrame:
+    """Make the index hold exactly the documents that the combined layer gives.
+
+    ``held`` has the ``doc_id`` and ``ds`` of the documents sent before. Those that the combined rows no
+    longer give are deleted, all others are sent with their current prediction. Per date:
+    documents before and after, and how many were deleted and added.
+    """
+    pin_utc(spark)
+    now = checked_documents(scan_layer(spark, lake.combined, COMBINED)).where("accepted")
+    changes = (held.select("doc_id", F.col("ds").alias("_before")).distinct()
+               .join(now.select("doc_id", F.col("ds").alias("_after"), "document"), "doc_id", "full")
+               .select("doc_id", F.coalesce("_after", "_before").alias("ds"), "document",
+                       F.col("_before").isNotNull().alias("before"), F.col("_after").isNotNull().alias("after")))
+    staged = scratch_path(spark, "index-changes")
+    changes.write.parquet(staged)
+    changes = spark.read.schema(changes.schema).parquet(staged)
+    load_documents(index, changes.withColumn("accepted", F.lit(True)))
+    return changes.groupBy("ds").agg(
+        F.count_if("before").alias("docs_before"), F.count_if(F.expr("before and not after")).alias("deleted"),
+        F.count_if(F.expr("after and not before")).alias("added"), F.count_if("after").alias("docs_after"))
+
+
 # --- the whole day -------------------------------------------------------------------------
 
 def run_day(spark: SparkSession, lake: Lake, fetches: DataFrame, index: SearchIndex,
@@ -302,3 +352,41 @@ def layer_counts(spark: SparkSession, lake: Lake, dates) -> DataFrame:
         out = out.join(counted(path, schema, name), "ds", "left")
     return out.select("ds", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                               for c in ("air_rows", "weather_rows", "combined_rows")])
+
+
+# --- older lakes ---------------------------------------------------------------------------
+
+def _dated_folders(spark: SparkSession, dataset: str) -> list[str]:
+    return [f"{dataset.rstrip('/')}/{name}" for name in fs.list_dirs(spark, dataset)
+            if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
+
+
+def _folder_date():
+    return F.regexp_extract("_metadata.file_path", _DATED_FILE, 1).cast("date").alias("ds")
+
+
+def adopt_lake(spark: SparkSession, lake: Lake, raw: dict[str, str], combined: str) -> DataFrame:
+    """Take over the dates of a lake that keeps them in folders named by the date alone.
+
+    ``raw`` names the folder of each feed, whose dates hold files with one JSON array of payloads;
+    ``combined`` holds scored rows as Parquet. Payloads land with all their fields and can be formatted like
+    those fetched here. The old lake is only read. Returns the readings of the payloads taken over.
+    """
+    pin_utc(spark)
+    for feed, dataset in raw.items():
+        if folders := _dated_folders(spark, dataset):
+            files = spark.read.text(folders, wholetext=True).select(_folder_date(), F.from_json("value", "array<variant>").alias("v"))
+            payloads = files.select("ds", F.explode("v").alias("v")).select(
+                F.lit(None).cast("bigint").alias("fetch_id"), F.lit(None).cast("timestamp").alias("fetched_at"),
+                F.to_json("v").alias("payload"), "ds")
+            write_dates(payloads, f"{lake.raw}/feed={feed}")
+    if folders := _dated_folders(spark, combined):
+        body = T.StructType([f for f in COMBINED.fields if f.name != "ds"])
+        write_dates(spark.read.schema(body).parquet(*folders).select(_folder_date(), *body.names), lake.combined)
+    air, weather = (raw_as_table(spark, lake, feed) for feed in ("air_quality", "weather"))
+    place = ["ds", "city_name", "latitude", "longitude"]
+    return air.select(
+        F.lit("air_quality").alias("feed"), *place, F.col("current.time").alias("reading_time"), "current.pm2_5", "current.pm10",
+    ).unionByName(weather.select(
+        F.lit("weather").alias("feed"), *place, F.col("current_weather.time").alias("reading_time"),
+        "current_weather.temperature", "current_weather.windspeed", "current.precipitation"), allowMissingColumns=True)

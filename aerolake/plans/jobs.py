@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import accuracy, ingest, model, quality, reports
+from aerolake.operators import accuracy, forecast, ingest, model, quality, reports
 from aerolake.operators.combine import (complete_cases, join_city_time, join_coordinates,
                                         join_feeds, trainable_count)
 from aerolake.operators.flatten import (flatten_air_quality, flatten_passthrough,
@@ -19,7 +19,7 @@ from aerolake.operators.flatten import (flatten_air_quality, flatten_passthrough
 from aerolake.operators.publish import (conform_to_mapping, export_lines, geo_point,
                                         index_documents, json_safe_values, to_document)
 from aerolake.plans import daily
-from aerolake.schemas import AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR
+from aerolake.schemas import AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR, FORMATTED_WEATHER
 from aerolake.session import pin_utc, scratch_path
 from aerolake.sources import tables
 from aerolake.sources.http import fetch_feed
@@ -178,6 +178,25 @@ def forest_feature_importance_job(spark, root):
     return feature_importance(daily.read_models(spark, lake), ["ds"], list(model.FEATURES))
 
 
+def estimate_unmeasured_job(spark, root):
+    """PM2.5 estimates where a city's weather landed without a usable reading, from the saved forests."""
+    lake, _ = combined_lake(spark, root)
+    return model.estimate_unmeasured(
+        scan_layer(spark, lake.formatted_air, FORMATTED_AIR),
+        scan_layer(spark, lake.formatted_weather, FORMATTED_WEATHER), daily.read_models(spark, lake))
+
+
+def forecast_next_day_job(spark, root, cutoff="2026-09-15"):
+    """Each city's mean PM2.5 of the next day, by a model of the days before ``cutoff``."""
+    lake = fresh_lake(spark)
+    days = forecast.with_next_day(city_day_features_job(spark, root), daily_city_pollution_job(spark, root))
+    staged, saved = lake.path("work", "forecast_inputs"), lake.path("models", "next_day")
+    days.write.parquet(staged)
+    days = spark.read.schema(days.schema).parquet(staged)
+    later = F.col("forecast_day") >= F.lit(cutoff).cast("date")
+    return forecast.forecast(days.where(later), saved if forecast.fit_forecast(days.where(~later), saved) else None)
+
+
 def fallback_prediction_job(spark, root):
     j = joined(spark, root)
     counts = trainable_count(j).where(~F.col("fit")).select("ds")
@@ -281,6 +300,19 @@ def load_search_index_job(spark, root):
                       F.coalesce(F.col("indexed"), F.lit(0)).cast("long").alias("indexed"))
 
 
+def sync_search_index_job(spark, root):
+    """Withdraw the readings that fail validation and bring a loaded index in line; per date, what changed."""
+    lake, _ = combined_lake(spark, root)
+    index = fresh_index(spark)
+    daily.index_day(spark, lake, index)
+    air = _air(spark, root)
+    dates = daily.input_dates(air, _weather(spark, root))
+    clean = quality.quarantine_bad_readings(air).where("reason is null").drop("reason")
+    daily.replace_dates(clean, lake.formatted_air, dates=dates)
+    daily.combine_and_predict(spark, lake, dates=dates)
+    return daily.sync_index(spark, lake, index, index.read(spark))
+
+
 def indexed_count_job(spark, root):
     lake, _ = combined_lake(spark, root)
     index = fresh_index(spark)
@@ -326,6 +358,11 @@ def fetch_weather_job(spark, root):
     return _fetch(spark, root, "weather")
 
 
+def ingest_day_job(spark, root, ds="2026-06-15"):
+    """Fetch both feeds for every listed location and land them under the run date."""
+    return daily.ingest_day(spark, fresh_lake(spark), tables.locations(spark, root), tables.feeds(spark, root), ds)
+
+
 def keep_successful_job(spark, root):
     return ingest.keep_successful(_fetches(spark, root))
 
@@ -454,6 +491,10 @@ def distinct_points_approx_job(spark, root):
     return reports.distinct_points_approx(_air(spark, root))
 
 
+def country_pollution_monthly_job(spark, root):
+    return reports.country_pollution_monthly(_air(spark, root), tables.locations(spark, root))
+
+
 def weather_station_drift_job(spark, root):
     pin_utc(spark)
     return reports.weather_station_drift(_weather(spark, root))
