@@ -59,11 +59,12 @@ def ok_flag() -> Column:
     return F.col("_v").isNotNull()
 
 
-def failure_reason() -> Column:
+def failure_reason(landed: Column) -> Column:
+    """Why an attempt gave no payload; null if one landed."""
     status = F.col("status")
     return (F.when(status.isNull(), F.lit("no_response"))
             .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-            .when(F.col("_v").isNull(), F.lit("bad_body")))
+            .when(~landed, F.lit("bad_body")))
 
 
 def tag_payload(fetches: DataFrame) -> DataFrame:
@@ -131,14 +132,13 @@ def parse_responses(fetches: DataFrame) -> DataFrame:
 
 
 def attempts_by_request(fetches: DataFrame) -> DataFrame:
-    """Distinct attempts clustered by request, with the payload flag.
+    """Distinct attempts clustered by request, with the payload flag in place of the body.
 
-    One shuffle on the request key serves both the de-duplication by fetch id
-    (a fetch id belongs to one request) and any per-request window after it.
+    Bodies are parsed where they are read, so none is shuffled. One shuffle on the request key serves both the
+    de-duplication by fetch id (a fetch id belongs to one request) and any per-request window after it.
     """
-    clustered = fetches.repartition(*REQUEST_KEY)
-    deduped = clustered.dropDuplicates([*REQUEST_KEY, "fetch_id"])
-    return with_payload(deduped).withColumn("_ok", ok_flag())
+    flagged = with_payload(fetches).withColumn("_ok", ok_flag()).drop("body", "_v")
+    return flagged.repartition(*REQUEST_KEY).dropDuplicates([*REQUEST_KEY, "fetch_id"])
 
 
 def fetch_failures(fetches: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def fetch_failures(fetches: DataFrame) -> DataFrame:
     return (a.withColumn("recovered", recovered)
             .where(~F.col("_ok"))
             .select("fetch_id", "feed", "loc_id", "name", "ds", "fetched_at", "status",
-                    failure_reason().alias("reason"), "recovered"))
+                    failure_reason(F.col("_ok")).alias("reason"), "recovered"))
 
 
 def landed_payloads(fetches: DataFrame) -> DataFrame:
@@ -182,22 +182,20 @@ def refetch_plan(fetches: DataFrame) -> DataFrame:
 
 def feed_health_daily(fetches: DataFrame) -> DataFrame:
     """Per feed and run date: attempts by outcome and the share of points that landed."""
-    a = with_payload(distinct_fetches(fetches))
-    status = F.col("status")
-    ok = a["_v"].isNotNull()
-
-    def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    g = a.groupBy("feed", "ds").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        count_if(ok).alias("ok"),
-        count_if((status == 200) & ~ok).alias("bad_body"),
-        count_if(status.isNotNull() & (status != 200)).alias("http_errors"),
-        count_if(status.isNull()).alias("no_response"),
-        F.count_distinct("loc_id").alias("points"),
-        F.count_distinct(F.when(ok, F.col("loc_id"))).alias("landed"),
-    )
+    status, ok = F.col("status"), F.col("_ok")
+    outcomes = {
+        "attempts": F.lit(True),
+        "ok": ok,
+        "bad_body": (status == 200) & ~ok,
+        "http_errors": status != 200,
+        "no_response": status.isNull(),
+    }
+    points = attempts_by_request(fetches).groupBy(*REQUEST_KEY).agg(
+        *[F.count_if(cond).alias(name) for name, cond in outcomes.items()])
+    known = F.col("loc_id").isNotNull()
+    g = points.groupBy("feed", "ds").agg(
+        *[F.sum(name).alias(name) for name in outcomes],
+        F.count_if(known).alias("points"), F.count_if(known & (F.col("ok") > 0)).alias("landed"))
     return g.withColumn("success_rate", F.col("landed") / F.col("points"))
 
 

@@ -453,8 +453,8 @@ def merge_late_readings_job(spark, root):
     from aerolake.operators.upsert import merge_dates
     lake = fresh_lake(spark)
     table = lake.path("readings", "air_quality_latest")
-    flat = flatten_air_quality(_air(spark, root))
-    return merge_dates(spark, flat, table)
+    write_dates(flatten_air_quality(_air(spark, root)), lake.formatted_air)
+    return merge_dates(spark, scan_layer(spark, lake.formatted_air, FORMATTED_AIR), table)
 
 
 # --- reports -----------------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import forecast, reports
 from aerolake.operators.flatten import flatten_air_quality, flatten_weather
 from aerolake.operators.model import estimate_unmeasured
+from aerolake.operators.upsert import merge_readings, read_readings
 from aerolake.plans import daily
 from aerolake.schemas import AIR_RAW, COMBINED, FEEDS, LOCATIONS, WEATHER_RAW
 from aerolake.sources.lake import Lake
@@ -123,3 +124,11 @@ def test_country_of_the_nearest_place_of_that_name(spark):
     assert {r.country: (r.n, r.pm25_mean) for r in found if r.level == "country"} == {"XA": (2, 20.0), "XB": (1, 20.0), None: (1, 40.0)}
     assert [(r.n, r.pm25_mean, r.pm25_max) for r in found if r.level == "world"] == [(4, 25.0, 40.0)]
     assert sorted((r.month.month, r.n) for r in found if r.level == "month") == [(5, 3), (6, 1)]
+
+
+def test_readings_without_a_time_survive_later_merges(spark, tmp_path):
+    table, air = str(tmp_path / "readings"), [air_payload(c, 1.0, 2.0, "n/a", 5.0, None) for c in ("Lima", "Oslo")]
+    air.append(air_payload("Rome", 1.0, 2.0, NOON, 5.0, None))
+    for row in (*air, air_payload("Rome", 1.0, 2.0, NOON, 7.0, None, DAY + dt.timedelta(1)), air[1]):
+        merge_readings(spark, table, flatten_air_quality(spark.createDataFrame([row], AIR_RAW)))
+    assert sorted((r.city_name, r.value) for r in read_readings(spark, table).collect()) == [("Lima", 5.0), ("Oslo", 5.0), ("Rome", 7.0)]

@@ -1,7 +1,10 @@
 """Physical plans: filters and column pruning reach the scan, dates prune folders."""
 
+import re
+
 from aerolake.operators.flatten import flatten_air_quality
 from aerolake.operators.reports import top_polluted_cities_daily
+from aerolake.plans import jobs
 from aerolake.schemas import AIR_RAW, FORMATTED_AIR
 from aerolake.sources import tables
 from aerolake.sources.lake import scan_layer, write_dates
@@ -38,3 +41,11 @@ def test_top_k_limits_rows_per_task_before_the_shuffle(spark, sf001):
 def test_layer_schema_is_declared(spark, tmp_path):
     df = scan_layer(spark, str(tmp_path / "missing"), FORMATTED_AIR)
     assert df.count() == 0 and [f.name for f in df.schema.fields][0] == "ds"
+
+
+def test_fetch_log_reports_shuffle_no_bodies(spark, sf001):
+    for job in (jobs.fetch_failures_job, jobs.refetch_plan_job, jobs.feed_health_daily_job):
+        plan = _plan(job(spark, sf001))
+        below = plan[plan.rindex("Exchange"):]
+        above = plan[:plan.rindex("Exchange")]
+        assert re.search(r"\bbody#", below) and not re.search(r"\bbody#", above)
