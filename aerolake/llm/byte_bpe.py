@@ -135,3 +135,20 @@ def decode(ids, path: str):
         return pa.array([codec(path).decode(t.values.to_numpy().tolist() if t.is_valid else []) for t in tokens], pa.binary())
 
     return octets(ids)
+
+
+def round_trip(text, path: str, pattern: str = PATTERN):
+    """A struct of `ids`, the token ids of a text column as `encode` gives them, and `decoded`, their bytes.
+
+    One Python worker does both, so an executor holds half the workers that `encode` and `decode` together need.
+    """
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decoded = [], []
+        for part in by_size(texts):
+            found = codec(path, pattern).encode(part)
+            decoded += [codec(path, pattern).decode(x.tolist()) for x in found]
+            ids += found
+        return pa.StructArray.from_arrays([lists(ids), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

@@ -29,8 +29,8 @@ def _tokenizer(name: str) -> str:
 def byte_bpe_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the bytes per document."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    coded = _table(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return coded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks)).select(
+    coded = _table(spark, root, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -47,8 +47,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids as `ids`; the text is what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = docs.withColumn("ids", byte_bpe.encode(F.col("text"), ranks))
-    return coded.withColumn("text", F.decode(byte_bpe.decode(F.col("ids"), ranks), "UTF-8"))
+    coded = docs.withColumn("_coded", byte_bpe.round_trip(F.col("text"), ranks))
+    return coded.withColumns({"text": F.decode("_coded.decoded", "UTF-8"), "ids": F.col("_coded.ids")}).drop("_coded")
 
 
 STAGES = [

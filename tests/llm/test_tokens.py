@@ -27,8 +27,10 @@ def reference():
 
 def test_bpe_equals_library_and_round_trips(spark, reference):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    coded = docs.withColumn("ids", byte_bpe.encode("text", RANKS)).withColumn("back", byte_bpe.decode("ids", RANKS))
+    coded = (docs.withColumn("ids", byte_bpe.encode("text", RANKS)).withColumn("back", byte_bpe.decode("ids", RANKS))
+             .withColumn("both", byte_bpe.round_trip("text", RANKS)))
     for row in coded.collect():
+        assert (row.both.ids, row.both.decoded) == (row.ids, row.back)
         assert row.ids == reference.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
     assert coded.where("false").count() == 0
