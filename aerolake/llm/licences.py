@@ -1,7 +1,8 @@
 """Which licences a document states: known sentences in it, in the order of a licence's text.
 
-Sentences are reduced to lower-case words and looked up among the sentences that licences consist of. The
-identifiers found in a document, in order, are then matched with the sequence that each licence requires.
+Sentences are reduced to lower-case words and looked up among the sentences that licences consist of. One with
+marks inside at which texts are cut, such as a colon, is looked up part by part and counts if all parts follow each
+other. The identifiers found in a document, in order, are then matched with the sequence that each licence requires.
 """
 
 from __future__ import annotations
@@ -93,12 +94,16 @@ def scan(docs: DataFrame) -> DataFrame:
     `sentences` are the identifiers in order of the text, `licences` the names whose rules they fulfil, sorted
     and possibly none. Null and empty texts have no sentences. Rows equal in id and text give one row.
     """
-    known = docs.sparkSession.createDataFrame(
-        [(name, re.sub(r"[^\w]+|_", " ", text.lower()).strip()) for name, text in SENTENCES.items()], "name string, said string")
-    names = F.broadcast(known.select("name", F.xxhash64("said").alias("hash")))  # the sentences listed above
+    parts = [(name, at, len(cut), re.sub(r"[^\w]+|_", " ", part.lower()).strip())
+             for name, text in SENTENCES.items() for cut in [re.split(_BREAK, text)] for at, part in enumerate(cut)]
+    known = docs.sparkSession.createDataFrame(parts, "name string, part int, parts int, said string")
+    names = F.broadcast(known.select("name", "part", "parts", F.xxhash64("said").alias("hash")))  # the sentences listed above
     found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_candidates(F.col("text"))).alias("at"))
              .select("doc_id", "text_hash", "at.*").join(names, "hash"))
-    ordered = found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("piece", "line", "name"))).alias("found"))
+    whole = (found.groupBy("doc_id", "text_hash", "name", "parts", (F.col("piece") - F.col("part")).alias("piece"))
+             .agg(F.collect_set("part").alias("met"), F.collect_set(F.when(F.col("part") == 0, F.col("line"))).alias("lines"))
+             .where(F.size("met") == F.col("parts")).withColumn("line", F.explode("lines")))
+    ordered = whole.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("piece", "line", "name"))).alias("found"))
     rules = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit("".join(f"|{s}|" for s in rule)).alias("rule")) for name, rule in RULES])
     read = F.concat(F.lit("|"), F.array_join("found.name", "||"), F.lit("|"))
     stated = let(read, lambda text: F.filter(rules, lambda r: F.contains(text, r.rule)))

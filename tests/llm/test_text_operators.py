@@ -138,6 +138,19 @@ def test_licences(spark):
     assert {r.doc_id: r.sentences for r in found}[7] == ["mit-notice", "mit-grant"]
 
 
+def test_every_licence_is_found_in_its_own_text(spark):
+    names, rules = list(licences.SENTENCES), licences.RULES
+    rows = [(i, licences.SENTENCES[name]) for i, name in enumerate(names)]
+    rows += [(100 + i, " ".join(licences.SENTENCES[s] for s in rule)) for i, (_, rule) in enumerate(rules)]
+    header = licences.SENTENCES["gpl-free-2"].replace(" the ", "\n * the ")
+    rows += [(200, f"/* made-up.c\n *\n * {header}\n */"), (201, "This program is free software: it costs nothing. 2.0. See below.")]
+    found = {r.doc_id: r for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i].sentences for i in range(len(names))} == {i: [name] for i, name in enumerate(names)}
+    assert {i: found[100 + i].licences for i in range(len(rules))} == {i: [licence] for i, (licence, _) in enumerate(rules)}
+    assert found[200].licences == ["GPL-2.0-or-later"]
+    assert 201 not in found
+
+
 def test_empty_tables(spark):
     assert licences.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert chat.render(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
