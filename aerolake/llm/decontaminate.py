@@ -3,6 +3,7 @@
 Texts are reduced to templates: numbers, units after them and names become placeholders of their type. Windows of
 a template are hashed and looked up among those of the benchmark. In a window that is found, equal slots of the
 question must be equal in the document too and unequal ones unequal, as they are if only the parameters changed.
+Questions are also looked up whole and word for word, since short ones and those of many numbers have no such windows.
 
 The benchmark is looked up in blocks of bounded size that every executor holds, one pass over the documents for
 each block, so documents are never shuffled.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +60,17 @@ def _lower(text: str) -> str:
     return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
-def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of the words of all texts in a row: text number, type, hash of the word and hash in the template.
+class Reading(NamedTuple):
+    """The words of all texts in a row: text number, type and hash of each, and which of them begin a slot of the template."""
 
-    Names in a row count as one. A capital makes a name only within a sentence.
-    """
+    owner: np.ndarray
+    kinds: np.ndarray
+    words: np.ndarray
+    slots: np.ndarray
+
+
+def read(texts: list[str]) -> Reading:
+    """Tell the types of words. Names in a row share a slot. A capital makes a name only within a sentence."""
     text = "\n".join(texts)
     codes, low = _codes(text), _codes(_lower(text)).astype(np.uint64)
     plane = np.minimum(codes, 0xFFFF)
@@ -85,18 +93,17 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     kept = np.ones(len(kinds), bool)
     kept[1:] = ~((kinds[1:] == _NAME) & (kinds[:-1] == _NAME))
     owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
-    masked = np.where(kinds == _WORD, words, kinds.astype(np.uint64))
-    return owner[kept], kinds[kept], words[kept], masked[kept]
+    return Reading(owner, kinds, words, np.flatnonzero(kept))
 
 
 _LISTS: dict[str, np.ndarray] = {}
 
 
 def _listed(words: str) -> np.ndarray:
-    """Hashes of listed words, as `templates` gives them; empty while it works on the list itself."""
+    """Hashes of listed words, as `read` gives them; empty while it works on the list itself."""
     if words not in _LISTS:
         _LISTS[words] = np.empty(0, np.uint64)
-        _LISTS[words] = templates([words])[2]
+        _LISTS[words] = read([words]).words
     return _LISTS[words]
 
 
@@ -108,65 +115,142 @@ def _unit_words() -> np.ndarray:
     return _listed(UNITS)
 
 
-def _windows(texts: list[str], size: int) -> tuple[np.ndarray, ...]:
-    """Of each window with enough literal words: text number, template hash and first word; then all words' types and hashes."""
-    owner, kinds, words, masked = templates(texts)
-    n = max(0, len(owner) - size + 1)
-    hashes = np.zeros(n, np.uint64)
-    literal = np.zeros(n, np.int64)
-    for i in range(size):
-        hashes = (hashes ^ hashes >> np.uint64(29)) * _MIX + masked[i:i + n]
-        literal += kinds[i:i + n] == _WORD
-    at = np.flatnonzero((owner[:n] == owner[size - 1:size - 1 + n]) & (literal >= min(LITERAL, size)))
-    return owner[at], hashes[at], at, kinds, words
+class Windows(NamedTuple):
+    """Windows with enough literal words: text number, template hash, first word, slot after it, and if a name is read as a word."""
 
+    owner: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
+    after: np.ndarray
+    plain: np.ndarray
 
-def _patterns(at: np.ndarray, kinds: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+
+def _windows(text: Reading, size: int, plain: bool = False) -> Windows:
+    """All windows of so many slots, or with `plain` those that begin with a name, read as the word that it is.
+
+    A question within a sentence begins with a capital like a name, but is listed with a word in that place.
+    """
+    kinds, words = text.kinds[text.slots], text.words[text.slots]
+    masked = np.where(kinds == _WORD, words, kinds.astype(np.uint64))
+    if plain:
+        first = np.flatnonzero(text.kinds[:-1] == _NAME)
+        after = np.searchsorted(text.slots, first + 1, "right") - 1
+    else:
+        first, after = text.slots, np.arange(1, len(text.slots) + 1)
+    fits = after + size - 1 <= len(text.slots)
+    first, after = first[fits], after[fits]
+    literal = (text.kinds[first] == _WORD) | plain
+    hashes = np.where(literal, text.words[first], text.kinds[first].astype(np.uint64))
+    literal = literal.astype(np.int64)
+    for i in range(size - 1):
+        hashes = (hashes ^ hashes >> np.uint64(29)) * _MIX + masked[after + i]
+        literal += kinds[after + i] == _WORD
+    last = text.slots[after + size - 2]
+    at = np.flatnonzero((text.owner[first] == text.owner[last]) & (literal >= LITERAL))
+    return Windows(text.owner[first[at]], hashes[at], first[at], after[at], np.full(len(at), plain))
+
+
+def _patterns(text: Reading, found: Windows, size: int) -> np.ndarray:
     """A number per window that tells which of its slots are equal: for each slot, the place of its first equal."""
-    spread = at[:, None] + np.arange(size)
-    values = np.where(kinds[spread] == _WORD, np.arange(size, dtype=np.uint64), words[spread])
+    spread = np.column_stack([found.first, text.slots[found.after[:, None] + np.arange(size - 1)]])
+    spread[found.plain, 1] = found.first[found.plain] + 1
+    kinds = text.kinds[spread]
+    kinds[found.plain, 0] = _WORD
+    values = np.where(kinds == _WORD, np.arange(size, dtype=np.uint64), text.words[spread])
     firsts = (values[:, :, None] == values[:, None, :]).argmax(axis=2)
     return firsts @ (size ** np.arange(size, dtype=np.int64))
 
 
+class Runs:
+    """Hashes of any runs of words, whatever their types."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)])
+        self.shifts = _powers(_INVERSE, len(words) + 1)
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return (self.sums[starts + lengths] - self.sums[starts]) * self.shifts[starts]
+
+
+class Whole:
+    """Whole questions: by the hash of their first words the lengths to try, and by the hash of all words the questions."""
+
+    def __init__(self, text: Reading, ids: np.ndarray):
+        lengths = np.bincount(text.owner, minlength=len(ids))
+        starts, runs = np.cumsum(lengths) - lengths, Runs(text.words)
+        some = np.flatnonzero(lengths)
+        hashes = runs.hashes(starts[some], lengths[some])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.ids, self.heads = hashes[order], ids[some][order], {}
+        for size in np.unique(np.minimum(lengths[some], WINDOW)):
+            own = some[np.minimum(lengths[some], WINDOW) == size]
+            pairs = np.unique(np.rec.fromarrays([runs.hashes(starts[own], size), lengths[own]], names="head,length"))
+            self.heads[int(size)] = pairs["head"].copy(), pairs["length"].copy()
+
+    def find(self, text: Reading) -> Iterator[tuple[int, int]]:
+        """Number of a text and question, for all questions that stand in it word for word."""
+        runs, n = Runs(text.words), len(text.words)
+        for size, (heads, lengths) in self.heads.items():
+            own = runs.hashes(np.arange(max(0, n - size + 1)), size)
+            low = np.searchsorted(heads, own)
+            at = np.flatnonzero(heads[np.minimum(low, len(heads) - 1)] == own)
+            tries = np.searchsorted(heads, own[at], "right") - low[at]
+            start = np.repeat(at, tries)
+            length = lengths[np.repeat(low[at] - np.cumsum(tries) + tries, tries) + np.arange(len(start))]
+            fits = start + length <= n
+            start, length = start[fits], length[fits]
+            fits = text.owner[start] == text.owner[start + length - 1]
+            start, length = start[fits], length[fits]
+            hashes = runs.hashes(start, length)
+            ends = zip(text.owner[start], np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right"), strict=True)
+            for owner, a, b in set(ends):
+                for item in self.ids[a:b]:
+                    yield int(owner), int(item)
+
+
 class Index:
-    """The templates of one block of questions: by window size, the sorted hashes with pattern and question."""
+    """One block of questions: whole, and by window size the sorted hashes of their templates with pattern and question."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        lengths = np.bincount(templates([text for _, text in items])[0], minlength=len(items))
-        groups = defaultdict(list)
-        for (item, text), length in zip(items, lengths, strict=True):
-            if length >= LITERAL:
-                groups[min(WINDOW, int(length))].append((item, text))
-        self.tables, self.totals = {}, {}
-        for size, group in groups.items():
-            owner, hashes, at, kinds, words = _windows([text for _, text in group], size)
-            ids = np.array([item for item, _ in group])
-            order = np.argsort(hashes, kind="stable")
-            self.tables[size] = (hashes[order], _patterns(at, kinds, words, size)[order], ids[owner][order])
-            for item in ids[owner]:
-                self.totals[int(item)] = self.totals.get(int(item), 0) + 1
-
-    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        text, ids = read([text for _, text in items]), np.array([item for item, _ in items])
+        self.whole = Whole(text, ids)
+        lengths = np.bincount(text.owner[text.slots], minlength=len(items))
+        self.tables, self.totals = {}, defaultdict(int)
+        for size in range(LITERAL, WINDOW + 1):
+            found = _windows(text, size)
+            own = np.flatnonzero(np.minimum(lengths, WINDOW)[found.owner] == size)
+            if not len(own):
+                continue
+            found = Windows(*[x[own[np.argsort(found.hashes[own], kind="stable")]] for x in found])
+            self.tables[size] = (found.hashes, _patterns(text, found, size), ids[found.owner])
+            for item in ids[found.owner]:
+                self.totals[int(item)] += 1
+
+    def find(self, text: Reading) -> Iterator[tuple[int, int, int]]:
         """Number of a text, question, and place of a window in the index, for all windows found."""
         for size, (hashes, patterns, ids) in self.tables.items():
-            owner, own, at, kinds, words = _windows(texts, size)
-            low = np.searchsorted(hashes, own)
-            found = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == own) if len(hashes) else []
-            if not len(found):
-                continue
-            pattern, high = _patterns(at[found], kinds, words, size), np.searchsorted(hashes, own[found], "right")
-            for text, a, b, p in zip(owner[found], low[found], high, pattern, strict=True):
-                for k in range(a, b):
-                    if patterns[k] == p:
-                        yield int(text), int(ids[k]), size << 32 | k
+            for plain in (False, True):
+                windows = _windows(text, size, plain)
+                low = np.searchsorted(hashes, windows.hashes)
+                at = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows.hashes)
+                if not len(at):
+                    continue
+                found = Windows(*[x[at] for x in windows])
+                high = np.searchsorted(hashes, found.hashes, "right")
+                for owner, a, b, p in zip(found.owner, low[at], high, _patterns(text, found, size), strict=True):
+                    for k in range(a, b):
+                        if patterns[k] == p:
+                            yield int(owner), int(ids[k]), size << 32 | k
 
     def leaks(self, texts: list[str]) -> list[list[int]]:
-        """Per text, the questions of which it has enough windows."""
-        met = [defaultdict(set) for _ in texts]
-        for text, item, window in self.find(texts):
-            met[text][item].add(window)
-        return [sorted(i for i, windows in m.items() if len(windows) >= SHARE * self.totals[i]) for m in met]
+        """Per text, the questions that it has word for word or enough windows of."""
+        text, met = read(texts), [defaultdict(set) for _ in texts]
+        for owner, item, window in self.find(text):
+            met[owner][item].add(window)
+        leaked = [{i for i, windows in m.items() if len(windows) >= SHARE * self.totals[i]} for m in met]
+        for owner, item in self.whole.find(text):
+            leaked[owner].add(item)
+        return [sorted(items) for items in leaked]
 
 
 def _long_leaks(index: Index, text: str) -> list[int]:
@@ -204,9 +288,10 @@ def _lookup(index: Broadcast) -> Column:
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with `leaked_items`: ids of the benchmark questions that each one contains, perhaps none.
 
-    A question counts if the document has at least 30 % of its windows of eight words. Shorter questions are
-    looked up whole, and those of under five words not at all. Null and empty texts contain none. Rows of the
-    benchmark without id or text are ignored; rows that share an id count as one question.
+    A question counts if the document has all its words in a row, in upper or lower case, or at least 30 % of its
+    windows of eight words, or of all its words if they are fewer. A question of one or two common words thus
+    counts wherever these stand. Null and empty texts contain none. Rows of the benchmark without id or text are
+    ignored; rows that share an id count as one question.
     """
     found = F.array().cast("array<bigint>")
     for index in _blocks(benchmark):

@@ -97,13 +97,29 @@ def test_finds_questions_with_other_parameters(spark):
         10: "Too short", 11: "x " * 400_000 + q + " y" * 400_000, 12: "A farmer has many things to do"}
     docs = spark.createDataFrame([(i, t, "en", "b", 0) for i, t in texts.items()], DOCS)
     found = decontaminate.with_leaks(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
-    assert {r.doc_id: r.leaked_items for r in found.collect() if r.leaked_items} == {1: [0], 2: [0], 3: [0], 4: [1], 9: [2], 11: [0]}
+    assert {r.doc_id: r.leaked_items for r in found.collect() if r.leaked_items} == {1: [0], 2: [0], 3: [0], 4: [1], 9: [2], 10: [3], 11: [0]}
     clean = decontaminate.without_leaks(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.select("doc_id").collect()} == {5, 6, 7, 8, 10, 12}
+    assert {r.doc_id for r in clean.select("doc_id").collect()} == {5, 6, 7, 8, 12}
     assert decontaminate.without_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(texts)
 
 
+#: Made-up questions that are short, have many numbers or begin within a sentence of the document, and texts with them.
+SHORT = [("What is 12 times 7 plus 5?", "so: what is 12 times 7 plus 5, they ask"), ("Why not?", "he said WHY NOT and left"),
+         ("Which river is the longest there", "1) Which river is the longest there"), ("12 + 7 - 5 * 3 / 2 + 9 - 4 * 8 + 6 = ?", "12 + 7 - 5 * 3 / 2 + 9 - 4 * 8 + 6"),
+         ("Which wall is 12 feet high there", "quiz 3) Which wall is 40 feet high there"), ("Does Anna still walk 5 miles to school", "2) Does Maria still walk 9 miles to school"),
+         ("Did Tom see Ann or Eva in 1 or 2 or 3 or 4 towns of Spain", "asked did tom see ann or eva in 1 or 2 or 3 or 4 towns of spain then")]
+
+
+def test_finds_every_question_word_for_word():
+    items = [(10 + i, question) for i, (question, _) in enumerate(SHORT)]
+    index = decontaminate.Index([*items, (99, "?!")])
+    assert index.leaks([text for _, text in SHORT]) == [[i] for i, _ in items]
+    assert index.leaks([question for _, question in items]) == [[i] for i, _ in items]
+    assert index.leaks(["", "what is 12 times 7", "plus 5 why", "not", "12 + 7 - 5 * 3 / 2 + 9 - 4"]) == [[]] * 5
+    assert decontaminate.Index([(1, "?!")]).leaks(["any text", ""]) == [[], []]
+
+
 def test_blocks_of_questions_find_the_same(spark, monkeypatch):
     rng = np.random.default_rng(3)
     items = [(i, " ".join(f"w{k}" for k in rng.integers(0, 500, 30))) for i in range(20)]
