@@ -6,7 +6,7 @@ the counts of each order, shard by shard. Documents are scored in blocks of neig
 receives the costs of just the sequences that it contains.
 
 Part of the trusted documents is held out of the counts. Quantiles of their perplexity, language by language, set
-the limit above which a document is rejected.
+the limit above which a document is rejected. Text that repeats likely words over and over reads as likely too and stays.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ ORDER = 4
 #: One of so many trusted documents is held out to set the limits.
 HELD_OUT = 5
 #: The limit lies so many times the distance from the median to the upper quantile above that quantile.
-QUANTILE, MARGIN = 0.95, 3.0
+QUANTILE, MARGIN = 0.95, 0.5
 #: Characters of typical text that are added to each document, so that a few odd words reject no short one.
-PRIOR = 50
+PRIOR = 100
 #: Documents in a block.
 _BLOCK = 4096
 _UNIT = 16
@@ -141,7 +141,7 @@ def with_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with `perplexity`, per character, and `max_perplexity`, the limit for their language.
 
     Trusted are the documents that `labels` gives a `quality` of 1 and no `toxic` 1. The perplexity is drawn
-    towards that of typical text by as much as 50 characters of it would; null and empty texts have just that.
+    towards that of typical text by as much as 100 characters of it would; null and empty texts have just that.
     A language without held-out documents takes the limit over all languages. Without any, both columns are null.
     Rows without an id take part. Repeated rows are returned as often as they come.
     """

@@ -80,6 +80,21 @@ def test_odd_documents_go_and_clean_ones_stay(spark):
     assert quality.readable(docs.where("false"), labels).count() == 0
 
 
+def test_limit_lies_near_that_of_good_text(spark):
+    rng = random.Random(5)
+    syllables, often = ["ta", "ro", "mi", "ne", "lu", "ka", "so", "vi"], [9, 8, 7, 6, 5, 4, 2, 1]
+
+    def prose():
+        return " ".join("".join(rng.choices(syllables, often, k=rng.randrange(1, 4))) for _ in range(rng.randrange(20, 200)))
+
+    good = [(i, prose(), "en") for i in range(500)]
+    bad = [(1000 + i, f"{word} " * n, "en") for i, (word, n) in enumerate((w, n) for w in ("ka", "vi") for n in (60, 400, 3000))]
+    labels = spark.createDataFrame([(i, 1, 0) for i, _, _ in good], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.readable(spark.createDataFrame(good + bad, "doc_id long, text string, lang string"), labels).collect()}
+    assert not [i for i in kept if i >= 1000]
+    assert len(kept) >= 0.99 * len(good)
+
+
 #: Made-up questions.
 ITEMS = [(0, "A farmer has 12 apples and gives 5 apples to a friend named Anna. How many apples are left with the farmer in the end?"),
          (1, "Two trains leave the old station at 9 and 9 and travel for 30 minutes through the long dark valley before they meet"),
