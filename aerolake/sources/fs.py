@@ -24,16 +24,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small file, such as a completion marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create (or replace) one file of a few tens of MB at most."""
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content))
     finally:
         out.close()
 
 
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or replace) a small file, such as a completion marker."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this library wrote in the same run (never user input)."""
     fs, p = _fs_and_path(spark, path)
