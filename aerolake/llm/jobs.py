@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import (byte_bpe, chat, decontaminate, fingerprints, licences, line_dedup, quality, simhash,
-                          token_counts, token_files)
+from aerolake.llm import (alignment, byte_bpe, chat, decontaminate, fingerprints, lexicon, licences, line_dedup, quality,
+                          search, simhash, token_counts, token_files)
+from aerolake.llm.common import saved
 from aerolake.session import scratch_path
 
 #: Closes each document in the token files.
@@ -98,3 +99,28 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 def decontaminate_job(spark: SparkSession, root: str) -> DataFrame:
     """The documents that contain no benchmark question."""
     return decontaminate.without_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def alignment_job(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens correspond to a sentencepiece model's, per document and corpus-wide."""
+    aligned = alignment.align(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    group = F.transform("groups", lambda g: F.concat(F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"),
+                                                     F.array_join(g["b"].cast("array<string>"), ",")))
+    digest = F.when(F.size("groups") == 0, F.lit("")).otherwise(F.sha2(F.array_join(group, ";"), 256))
+    stored = saved(aligned.withColumns({"n_groups": F.size("groups").cast("long"), "groups_sha256": digest}).drop("groups"), "aligned")
+    return alignment.with_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark question best."""
+    return search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def lexicon_job(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with a lexicon of frequent words and decode it again; digests of both."""
+    coded = lexicon.coded(_table(spark, root, "documents").select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
+    return coded.select("doc_id", "coded.*").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
