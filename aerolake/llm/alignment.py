@@ -6,12 +6,16 @@ open rest, as either tokenizer may have tokens there whose partners lie in the n
 compose into one by closing what is open between them. It doesn't matter in which order neighbours compose, so the
 fragments of a very long document are made in many tasks and merged as a tree.
 
+Most words come again and again, and both tokenizers start anew at every blank. A short text is therefore composed of
+words that were each aligned once.
+
 Texts are only cut where a tokenizer would cut them anyway, each tokenizer at its own next place, so ids are those of
 the whole text. A range without such a place is as long as its endless word.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -20,19 +24,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from aerolake.llm.byte_bpe import PATTERN
 from aerolake.llm.common import saved
-from aerolake.llm.pieces import PieceIds, by_size, lists
+from aerolake.llm.pieces import PieceIds, by_size
 
 #: Characters of a byte range, and how many fragments compose in one task.
 RANGE, FAN = 1 << 16, 16
 #: Links of neighbouring documents that share one look-up of corpus-wide counts.
 _BLOCK = 1 << 20
+#: Units that a worker remembers.
+_REMEMBERED = 1 << 18
+#: Bits of a token id.
+_ID = 20
+_MASK = (1 << _ID) - 1
 #: Before a blank or line end that follows other characters, both tokenizers start anew.
 _UNITS = re.compile(r"(?<=\S)(?=[ \n])")
 #: Where the byte-level tokenizer starts anew besides: between a letter and a mark.
@@ -40,7 +50,7 @@ _MARKS = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-zÀ-ɏぁ-ヿ一-鿿가-힣])(?
 #: A fragment in a table; a text has under 2 GB, so 32 bits hold every place.
 _FRAGMENT = "row bigint, part int, doc_id bigint, " + ", ".join(
     f"{field} array<int>" for field in ("a_ids", "a_ends", "b_ids", "b_ends", "cuts"))
-_ALIGNED = ("doc_id bigint, block bigint, n_a bigint, n_b bigint, n_links bigint, groups array<struct<a array<int>, b array<int>>>, "
+_ALIGNED = ("doc_id bigint, block bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
             "link_a array<int>, link_b array<int>, link_n array<bigint>")
 
 
@@ -70,7 +80,7 @@ class Side:
     """One tokenizer: the ids of texts unit by unit, each distinct one once, and the bytes of its tokens."""
 
     def __init__(self, encode, octets: list[bytes]):
-        self.encode, self.known, self.octets = encode, PieceIds(), octets
+        self.encode, self.known, self.octets = encode, PieceIds(_REMEMBERED), octets
         self.sizes = np.array(list(map(len, octets)))
 
     def ids(self, split: list[list[str]]) -> list[np.ndarray]:
@@ -80,18 +90,22 @@ class Side:
         self.known.add(units, list(map(len, found)), list(chain.from_iterable(found)))
         return self.known.spell(split)
 
-    def spells(self, ids: np.ndarray, text: str) -> bool:
-        return b"".join(map(self.octets.__getitem__, ids.tolist())) == text.encode()
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.octets.__getitem__, ids)) == text
 
 
 def _byte_level(path: str) -> Side:
-    """A byte-level BPE tokenizer file; special tokens that a text writes out are plain text."""
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
+    """A byte-level BPE file that numbers its tokens in the order of its merges; special tokens are plain text."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as they are; others from U+0100 on
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    octets = [bytes(map(byte.__getitem__, library.id_to_token(i))) for i in range(library.get_vocab_size())]
-    return Side(lambda units: [e.ids for e in library.encode_batch_fast(units, add_special_tokens=False)], octets)
+    made = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    octets = [bytes(map(byte.__getitem__, token)) for token in sorted(model["vocab"], key=model["vocab"].get)]
+    if made != sorted(made) or len(octets) != max(model["vocab"].values()) + 1:
+        raise ValueError(f"{path} doesn't number its tokens in the order of its merges")
+    library = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks={token: i for i, token in enumerate(octets)}, special_tokens={})
+    return Side(lambda units: list(map(library.encode_ordinary, units)), octets)
 
 
 def _pieces(path: str) -> Side:
@@ -130,11 +144,10 @@ def _ranges(text: str) -> Iterator[tuple[str, int, str, int]]:
 def fragments(sides: tuple[Side, Side], ranges: list[tuple[str, int, str, int]]) -> list[Fragment | None]:
     """The fragment of each range; None if the tokens of either tokenizer don't spell their text."""
     a, b = sides
-    ours = [_UNITS.split(text) for text, *_ in ranges]
-    theirs = [units if r[2] is r[0] else _UNITS.split(r[2]) for r, units in zip(ranges, ours)]
+    ours, theirs = ([_UNITS.split(r[side]) for r in ranges] for side in (0, 2))
     found = []
     for (a_text, a_start, b_text, b_start), a_ids, b_ids in zip(ranges, a.ids(ours), b.ids(theirs)):
-        if not (a.spells(a_ids, a_text) and b.spells(b_ids, b_text)):
+        if not (a.spells(a_ids.tolist(), a_text.encode()) and b.spells(b_ids.tolist(), b_text.encode())):
             found.append(None)
             continue
         a_ends, b_ends = a_start + np.cumsum(a.sizes[a_ids]), b_start + np.cumsum(b.sizes[b_ids])
@@ -150,45 +163,121 @@ def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _links(fragment: Fragment, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of ids that share a group, as a * span + b, and how many pairs of tokens each stands for.
-
-    Equal ids of a group count together first, so a long group of few different tokens stays small.
-    """
-    sides = []
-    for ids, ends in ((fragment.a_ids, fragment.a_ends), (fragment.b_ids, fragment.b_ends)):
-        keys, counts = _tally(np.searchsorted(fragment.cuts, ends) << 32 | ids, np.ones(len(ids), np.int64))
-        sides.append((keys >> 32, keys & 0xFFFFFFFF, counts))
-    (group, a, a_count), (other, b, b_count) = sides
-    starts, ends = np.searchsorted(other, group), np.searchsorted(other, group, "right")
-    sizes = ends - starts
-    place = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return _tally(np.repeat(a, sizes) * span + b[place], np.repeat(a_count, sizes) * b_count[place])
-
-
-def _nested(values: list[np.ndarray], ends: list[np.ndarray]) -> pa.ListArray:
-    """All groups' ids of one side, from each document's ids and where its groups end among them."""
-    before = np.cumsum([0, *map(len, values)])
-    cuts = np.concatenate([[0], *(end + start for end, start in zip(ends, before))])
-    return pa.ListArray.from_arrays(cuts.astype(np.int32), np.concatenate([np.empty(0, np.int32), *values]).astype(np.int32))
-
-
-def _documents(doc_ids: pa.Array, found: list[Fragment | None], block: int, span: int) -> pa.RecordBatch:
-    """Whole documents' fragments as rows."""
-    none = np.empty(0, np.int64)
-    found = [fragment or Fragment(none, none, none, none, none) for fragment in found]
-    links = [_links(fragment, span) for fragment in found]
-    groups = pa.StructArray.from_arrays([
-        _nested([f.a_ids for f in found], [np.searchsorted(f.a_ends, f.cuts, "right") for f in found]),
-        _nested([f.b_ids for f in found], [np.searchsorted(f.b_ends, f.cuts, "right") for f in found])], ["a", "b"])
-    starts = pa.array(np.cumsum([0, *(len(pairs) for pairs, _ in links)]), pa.int32())
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Summary(NamedTuple):
+    """What stretches of text add to the documents that hold them, each stretch closed at both ends."""
+    counts: np.ndarray  # columns: tokens of both tokenizers, groups
+    groups: list[str]
+    sizes: np.ndarray  # distinct links of each stretch
+    links: np.ndarray  # a << _ID | b for linked ids, stretch by stretch
+    times: np.ndarray
+
+
+class Summarizer:
+    """Turns fragments into summaries; one lives in each Python worker."""
+
+    def __init__(self, sides: tuple[Side, Side]):
+        # Each id as text with what follows it: another id of its group, or the end of its side.
+        self.written = [np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(side.octets))], object)
+                        for side, end in zip(sides, "|;")]
+
+    def __call__(self, fragment: Fragment, bounds: np.ndarray) -> Summary:
+        """Summaries of the stretches that end at `bounds`, all of them common ends."""
+        cuts, stretches = fragment.cuts, np.searchsorted(bounds, fragment.cuts)
+        sides, written = [], []
+        for ids, ends, names in zip(fragment[:4:2], fragment[1:4:2], self.written):
+            group = np.searchsorted(cuts, ends)
+            written.append((group, names[ids + np.isin(ends, cuts, assume_unique=True) * (len(names) // 2)]))
+            # Equal ids of a group count together, so a long group of few different tokens has few links.
+            sides.append(_tally(group << _ID | ids, np.ones(len(ids), np.int64)))
+        (a_group, a_text), (b_group, b_text) = written
+        text = np.empty(len(a_text) + len(b_text), object)
+        text[np.arange(len(a_text)) + np.searchsorted(b_group, a_group)] = a_text
+        at_b = np.arange(len(b_text)) + np.searchsorted(a_group, b_group, "right")
+        text[at_b] = b_text
+        last = np.searchsorted(fragment.b_ends, bounds)
+        text[at_b[last]] = [name[:-1] + "\n" for name in b_text[last]]
+        (a, a_times), (b, b_times) = sides
+        starts = np.searchsorted(b, a >> _ID << _ID)
+        sizes = np.searchsorted(b, (a >> _ID) + 1 << _ID) - starts
+        other = _spread(starts, sizes)
+        keys = np.repeat(stretches[a >> _ID] << 2 * _ID | (a & _MASK) << _ID, sizes) | b[other] & _MASK
+        links, times = _tally(keys, np.repeat(a_times, sizes) * b_times[other])
+        counts = [np.bincount(np.searchsorted(bounds, ends), minlength=len(bounds)) for ends in (fragment.a_ends, fragment.b_ends, cuts)]
+        return Summary(np.stack(counts, axis=1), "".join(text.tolist()).split("\n")[:-1],
+                       np.bincount(links >> 2 * _ID, minlength=len(bounds)), links & (1 << 2 * _ID) - 1, times)
+
+
+def _documents(doc_ids: pa.Array, found: Summary, block: int) -> pa.RecordBatch:
+    """A row for each document from its summary."""
+    ends = pa.array(np.cumsum([0, *found.sizes]), pa.int32())
     return pa.RecordBatch.from_pydict({
-        "doc_id": doc_ids.cast(pa.int64()), "block": np.full(len(found), block),
-        "n_a": [len(f.a_ids) for f in found], "n_b": [len(f.b_ids) for f in found], "n_links": [int(n.sum()) for _, n in links],
-        "groups": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(f.cuts) for f in found)]), pa.int32()), groups),
-        "link_a": lists([(pairs // span).astype(np.int32) for pairs, _ in links]),
-        "link_b": lists([(pairs % span).astype(np.int32) for pairs, _ in links]),
-        "link_n": pa.ListArray.from_arrays(starts, np.concatenate([n for _, n in links]))})
+        "doc_id": doc_ids, "block": np.full(len(doc_ids), block),
+        **{name: found.counts[:, i] for i, name in enumerate(("n_a", "n_b", "n_groups"))},
+        "n_links": np.diff(np.concatenate([[0], np.cumsum(found.times)])[ends.to_numpy()]), "groups": pa.array(found.groups, pa.string()),
+        "link_a": pa.ListArray.from_arrays(ends, (found.links >> _ID).astype(np.int32)),
+        "link_b": pa.ListArray.from_arrays(ends, (found.links & _MASK).astype(np.int32)),
+        "link_n": pa.ListArray.from_arrays(ends, found.times)})
+
+
+class Units:
+    """Aligns each distinct unit once and remembers what it adds to a text; forgets all units if they are too many."""
+
+    def __init__(self, sides: tuple[Side, Side]):
+        self.sides, self.summarize = sides, Summarizer(sides)
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.texts, self.spelled = [], np.empty(0, bool)
+        self.counts, self.ends = np.empty((0, 3), np.int64), np.zeros(1, np.int64)
+        self.links, self.times = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, units: list[str]) -> None:
+        octets = [unit.encode() for unit in units]
+        tokens = [side.encode(units) for side in self.sides]
+        good = np.array([all(side.spells(ids, unit) for side, ids in zip(self.sides, both)) for *both, unit in zip(*tokens, octets)])
+        bounds = np.cumsum([len(unit) for unit, fits in zip(octets, good) if fits])
+        flat = [np.fromiter(chain.from_iterable(ids for ids, fits in zip(found, good) if fits), np.int64) for found in tokens]
+        ends = [np.cumsum(side.sizes[ids]) for side, ids in zip(self.sides, flat)]
+        cuts = ends[0][np.isin(ends[0], ends[1], assume_unique=True)]
+        found = self.summarize(Fragment(flat[0], ends[0], flat[1], ends[1], cuts), bounds)
+        order = [*np.flatnonzero(good), *np.flatnonzero(~good)]
+        missing = len(units) - len(bounds)
+        self.places.update((units[i], len(self.texts) + n) for n, i in enumerate(order))
+        self.texts += [*found.groups, *[""] * missing]
+        self.spelled = np.concatenate([self.spelled, good[order]])
+        self.counts = np.concatenate([self.counts, found.counts, np.zeros((missing, 3), np.int64)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*found.sizes, *[0] * missing])])
+        self.links, self.times = np.concatenate([self.links, found.links]), np.concatenate([self.times, found.times])
+
+    def documents(self, texts: list[str]) -> Summary:
+        split = [_UNITS.split(text) if text else [] for text in texts]
+        if len(self.places) > _REMEMBERED:
+            self.forget()
+        if new := list(set(chain.from_iterable(split)) - self.places.keys()):
+            self.learn(new)
+        sizes = np.fromiter(map(len, split), np.int64)
+        place, doc = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64), np.repeat(np.arange(len(split)), sizes)
+        wrong = np.bincount(doc, ~self.spelled[place], len(split)) > 0
+        place, sizes, doc = place[~wrong[doc]], np.where(wrong, 0, sizes), doc[~wrong[doc]]
+        ends = np.cumsum([0, *sizes])
+        counts = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(self.counts[place], axis=0)])[ends]
+        written = [self.texts[i] for i in place.tolist()]
+        held = self.ends[place + 1] - self.ends[place]
+        at = _spread(self.ends[place], held)
+        links, times = _tally(np.repeat(doc, held) << 2 * _ID | self.links[at], self.times[at])
+        return Summary(np.diff(counts, axis=0), [";".join(written[a:b]) for a, b in zip(ends[:-1], ends[1:])],
+                       np.bincount(links >> 2 * _ID, minlength=len(split)), links & (1 << 2 * _ID) - 1, times)
+
+
+@lru_cache(1)
+def _units(paths: tuple[str, str]) -> Units:
+    return Units(_sides(*paths))
 
 
 class _Blocks:
@@ -205,15 +294,13 @@ class _Blocks:
 
 
 def _short(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
-    sides, blocks = _sides(*paths), _Blocks(0)
+    blocks = _Blocks(0)
     for batch in batches:
         done = 0
         for texts in by_size(batch.column("text")):
-            whole = [f" {text}" if text else "" for text in texts]
-            found = fragments(sides, [(text, 0, text, 0) for text in whole])
-            doc_ids = batch.column("doc_id").slice(done, len(texts))
+            found = _units(paths).documents([f" {text}" if text else "" for text in texts])
+            yield _documents(batch.column("doc_id").slice(done, len(texts)), found, blocks.next(len(found.links)))
             done += len(texts)
-            yield _documents(doc_ids, found, blocks.next(sum(len(f.a_ids) for f in found if f)), len(sides[1].octets))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,20 +346,22 @@ def _compose(rows: pa.Table) -> pa.Table:
 
 
 def _long(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
-    blocks, span = _Blocks(1), len(_sides(*paths)[1].octets)
+    blocks, summarize = _Blocks(1), Summarizer(_sides(*paths))
+    nothing = Summary(np.zeros((1, 3), np.int64), [""], np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
-            found = _read({name: row.column(name) for name in Fragment._fields})
-            yield _documents(row.column("doc_id"), found, blocks.next(len(found[0].a_ids) if found[0] else 0), span)
+            whole = _read({name: row.column(name) for name in Fragment._fields})[0]
+            found = summarize(whole, whole.cuts[-1:]) if whole else nothing
+            yield _documents(row.column("doc_id"), found, blocks.next(len(found.links)))
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Align the tokens of two tokenizers in every text, which both read with a blank before it.
 
     `byte_level` names a byte-level BPE file and `pieces` a sentencepiece model, which each executor reads. Returned are
-    `doc_id`, how many tokens each has (`n_a`, `n_b`), their `groups`, how many pairs of tokens share a group
-    (`n_links`), and those pairs by id (`link_a`, `link_b`, with `link_n` occurrences); `block` numbers neighbouring
+    `doc_id`, how many tokens each has (`n_a`, `n_b`), their `groups`, written as `a1,a2|b1;a3|b2,b3` by id, how many there
+    are (`n_groups`), how many pairs of tokens share one (`n_links`), and those pairs by id (`link_a`, `link_b`, with `link_n` occurrences); `block` numbers neighbouring
     documents. Null and empty texts have no tokens. Nor have texts that either tokenizer's tokens don't spell byte by
     byte. Repeated rows are returned as often as they come, and rows without an id too.
     """

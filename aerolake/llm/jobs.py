@@ -104,10 +104,8 @@ def decontaminate_job(spark: SparkSession, root: str) -> DataFrame:
 def alignment_job(spark: SparkSession, root: str) -> DataFrame:
     """How a byte-level tokenizer's tokens correspond to a sentencepiece model's, per document and corpus-wide."""
     aligned = alignment.align(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    group = F.transform("groups", lambda g: F.concat(F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"),
-                                                     F.array_join(g["b"].cast("array<string>"), ",")))
-    digest = F.when(F.size("groups") == 0, F.lit("")).otherwise(F.sha2(F.array_join(group, ";"), 256))
-    stored = saved(aligned.withColumns({"n_groups": F.size("groups").cast("long"), "groups_sha256": digest}).drop("groups"), "aligned")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
     return alignment.with_counts(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -35,9 +36,11 @@ WORDS = 1 << 17
 _END = 0
 
 
+#: Words that a worker remembers from one part of the texts to the next, before it forgets all of them.
+_REMEMBERED = 1 << 18
 #: Symbols up to which pieces are merged side by side; longer ones take a heap, so an endless word stays affordable.
 _WIDE = 64
-_NEVER = np.iinfo(np.int32).max
+_NEVER = np.int32(np.iinfo(np.int32).max)
 
 
 def _spelling() -> dict[int, str]:
@@ -59,14 +62,14 @@ class Merger:
         self.added = {token["content"]: token["id"] for token in written["added_tokens"]}
         self.tokens = {i: token for token, i in [*ids.items(), *self.added.items()]}
         self.marks = re.compile("|".join(map(re.escape, self.added)) or "(?!)")
-        self.spelling = _spelling()
-        self.inner, self.final = np.zeros(512, np.int64), np.zeros(512, np.int64)  # ids of single symbols
+        self.spelling, self.known = _spelling(), PieceIds(_REMEMBERED)
+        self.inner, self.final = np.zeros(512, np.int32), np.zeros(512, np.int32)  # ids of single symbols
         for symbol in self.spelling.values():
             self.inner[ord(symbol)], self.final[ord(symbol)] = ids[symbol], ids[symbol + suffix]
         merges = [tuple(pair) for pair in written["model"]["merges"]]
-        self.joint = np.array([*(ids[a + b] for a, b in merges), 0])
+        self.joint = np.array([*(ids[a + b] for a, b in merges), 0], np.int32)
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges])
-        self.ranks = np.array([*np.argsort(keys), _NEVER])
+        self.ranks = np.array([*np.argsort(keys), _NEVER], np.int32)
         self.pairs = np.array([*np.sort(keys), -1])
         self.rank = dict(zip(keys.tolist(), range(len(keys))))
 
@@ -116,7 +119,7 @@ class Merger:
 
     def _found(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs; nothing merges with a missing neighbour, which is -1."""
-        pair = np.where(right < 0, -2, left << 32 | right)
+        pair = np.where(right < 0, -2, left.astype(np.int64) << 32 | right)
         at = np.searchsorted(self.pairs[:-1], pair)
         return np.where(self.pairs[at] == pair, self.ranks[at], _NEVER)
 
@@ -127,7 +130,7 @@ class Merger:
         follows moves up.
         """
         at = np.arange(width + 2)
-        ids = np.full((len(pieces), width + 2), -1)
+        ids = np.full((len(pieces), width + 2), -1, np.int32)
         ids[at < np.fromiter(map(len, pieces), np.int64)[:, None]] = self._symbols(pieces)
         ranks = self._found(ids[:, :-1], ids[:, 1:])
         row = np.arange(len(pieces))
@@ -150,10 +153,10 @@ class Merger:
 
     def encode(self, runs: list[str]) -> list[np.ndarray]:
         """The ids of each run."""
-        split, known = [self.pieces(run) for run in runs], PieceIds()
+        split, known = [self.pieces(run) for run in runs], self.known
         sized: dict[int, list[str]] = {}
         for piece in known.missing(split):
-            width = 0 if piece in self.added else 1 << (len(piece) - 1).bit_length()
+            width = 0 if piece in self.added else len(piece) + 3 & ~3
             sized.setdefault(width if width <= _WIDE else _WIDE + 1, []).append(piece)
         for width, group in sized.items():
             if width == 0:
@@ -257,10 +260,10 @@ class Codec:
     """Encodes and decodes by one tokenizer file and one transducer; one lives in each Python worker."""
 
     def __init__(self, path: str, table: np.ndarray):
-        self.merger, self.lexicon = Merger(path), Transducer(table)
+        self.merger, self.lexicon, self.known = Merger(path), Transducer(table), PieceIds(_REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split, known = [runs(text) for text in texts], PieceIds()
+        split, known = [runs(text) for text in texts], self.known
         words = list(known.missing(split))
         held, lengths, ids = self.lexicon.find([word.encode() for word in words])
         known.add([word for word, there in zip(words, held) if there], lengths, ids)
@@ -283,13 +286,22 @@ def _codec(path: str, file: str) -> Codec:
     return Codec(path, np.memmap(SparkFiles.get(file), np.int32, "r"))
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and how often they occur, summed over a part of the texts at a time."""
+    for batch in batches:
+        for texts in by_size(batch.column("text"), 1 << 22):
+            counts = Counter(chain.from_iterable(map(runs, texts)))
+            del counts[""]
+            yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+
 def frequent_words(docs: DataFrame, limit: int = WORDS) -> DataFrame:
     """`(word, n)`: the most frequent runs of all texts, at most `limit` and each met twice or more.
 
     Counts fall into classes an eighth of a doubling wide; whole classes are taken, from the highest down.
     """
-    split = F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word")
-    counts = saved(docs.select(split).where("word != ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
+    parts = docs.select("text").mapInArrow(_counts, "word string, n bigint")
+    counts = saved(parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "words")
     level = F.floor(8 * F.log2("n"))
     sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)  # a few hundred at most
     held = np.cumsum([row["count"] for row in sizes]) <= limit

@@ -34,14 +34,15 @@ def lists(arrays: list[np.ndarray]) -> pa.ListArray:
 class PieceIds:
     """The ids of the pieces met so far, in one array, and the texts spelled with them."""
 
-    def __init__(self):
+    def __init__(self, limit: int = PIECES):
+        self.limit = limit
         self.places: dict[str, int] = {}
         self.ends, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def missing(self, split: list[list[str]]) -> set[str]:
         """The pieces not known yet; forgets all others first if they are too many."""
-        if len(self.places) > PIECES:
-            self.__init__()
+        if len(self.places) > self.limit:
+            self.__init__(self.limit)
         return set(chain.from_iterable(split)) - self.places.keys()
 
     def add(self, pieces: list[str], lengths: Iterable[int], ids: Iterable[int]) -> None:

@@ -51,9 +51,11 @@ def test_alignment_equals_plain_loops(spark, libraries):
     texts = [*ODD, long]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, block string, row int")
     aligned = saved(alignment.align(docs, BYTES, PIECES), "aligned")
-    groups = {r.doc_id: [(list(g.a), list(g.b)) for g in r.groups] for r in aligned.collect()}
     expected = {i: _groups(libraries, t) for i, t in enumerate(texts)}
-    assert groups == expected
+    for row in aligned.collect():
+        groups = expected[row.doc_id]
+        assert row.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        assert (row.n_a, row.n_b, row.n_groups) == (sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups), len(groups))
     links = {i: [(a, b) for g in found for a in g[0] for b in g[1]] for i, found in expected.items()}
     count = Counter(pair for found in links.values() for pair in set(found))
     highest = defaultdict(int)
