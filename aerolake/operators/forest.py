@@ -1,12 +1,12 @@
-"""Regression forests fitted for many groups at once, level by level, as Spark aggregations.
+"""Regression forests fitted for many groups at once.
 
-The daily job needs one forest per landing date. Fitting them one by one
-would launch a handful of Spark jobs per date; here every date's trees grow
-together. A tree sees only binned features, so the rows are read once to sum
-the labels per group, cell of bins and tree; every level then works on those
-sums, whose number depends on the bins and not on the rows. The number of Spark
-jobs is fixed by the tree depth, not by the number of dates, and no date's rows
-are ever gathered in one task.
+The daily job needs one forest per landing date. A tree sees only binned features, so one pass over the rows sums the
+labels per group, cell of bins and tree. Those sums are all that a forest needs, and their number depends on the bins
+and not on the rows: at most 1,024 cells for two features. Each group's trees then grow from its sums in one grouped
+function, all groups side by side. Neither the number of Spark jobs nor the size of a task grows with dates or rows.
+
+A forest is constant within the cells that its thresholds cut out. Scoring therefore tabulates it once per group and
+looks each row's cell up after a single join on the group.
 
 The settings are those of the daily model: 10 trees, depth 5, at most 32
 bins per feature, variance (squared error) impurity, bootstrap samples, and
@@ -18,8 +18,8 @@ the data only, never of where rows sit:
 * the feature tried at a node is drawn from a hash of (group, tree, node);
 * bin edges come from exact per-group minima and maxima and a fine
   equal-width histogram, cut at 1/32 quantiles;
-* label sums are exact decimals, so adding them up in any order gives the
-  same split and the same leaf values.
+* label sums are exact decimals, and the cells of a group are put in order, so
+  the same split and the same leaf values come out of any order of rows.
 
 So the same rows give the same forest in any partitioning or row order.
 """
@@ -27,11 +27,15 @@ So the same rows give the same forest in any partitioning or row order.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolake.session import scratch_path
 
@@ -44,6 +48,12 @@ SEED = 20260512
 NODE_SPAN = 1 << (MAX_DEPTH + 1)
 # Labels and their squares are summed as exact decimals, with room for any realistic total.
 SUM_TYPE = T.DecimalType(38, 10)
+NODES = T.StructType([
+    T.StructField("tree", T.IntegerType()), T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("value", T.DoubleType()), T.StructField("gain", T.DoubleType())])
+# A forest as the cuts of each feature and the value of every cell, the last feature's cells next to each other.
+TABULATED = T.StructType([
+    T.StructField("_cuts", T.ArrayType(T.ArrayType(T.DoubleType()))), T.StructField("_values", T.ArrayType(T.DoubleType()))])
 
 
 def _poisson_cdf(k_max: int = 12) -> list[float]:
@@ -120,80 +130,67 @@ def _bin_edges(prepared: DataFrame, keys, n_features: int) -> DataFrame:
                     lambda s: s["_t"]).alias("_edges"))
 
 
-def _attach(rows: DataFrame, table: DataFrame, keys) -> DataFrame:
-    return rows.join(table, keys, "left") if keys else rows.crossJoin(F.broadcast(table))
-
-
-def _cells(rows: DataFrame, keys) -> DataFrame:
-    """Bootstrap-weighted label sums per group, cell of bins and tree: the only pass over the rows."""
-    def total(tree: int, value: Column) -> Column:
-        return F.sum((F.element_at("_w", tree + 1) * value).cast(SUM_TYPE)).cast(SUM_TYPE)
-
-    sums = rows.groupBy(*keys, "_bins").agg(*[F.struct(
-        F.lit(t).alias("tree"), F.sum(F.element_at("_w", t + 1).cast("long")).alias("sw"),
-        total(t, F.col("_y")).alias("swy"), total(t, F.col("_y") * F.col("_y")).alias("swyy")).alias(f"_t{t}")
-        for t in range(TREES)])
-    return (sums.select(*keys, "_bins", F.inline(F.array(*[f"_t{t}" for t in range(TREES)])))
-            .where("sw > 0").withColumn("node", F.lit(1)))
-
-
-def _level_stats(state: DataFrame, keys, seed: int, n_features: int) -> DataFrame:
-    """Bootstrap-weighted label sums per (group, tree, node, bin of the node's feature)."""
-    feature = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("tree"),
-                                F.col("node")), F.lit(n_features)).cast("int")
-    s = state.withColumn("feature", feature).withColumn(
-        "bin", F.element_at(F.col("_bins"), F.col("feature") + 1))
-    return s.groupBy(*keys, "tree", "node", "feature", "bin").agg(
-        F.sum("sw").alias("sw"), F.sum("swy").cast(SUM_TYPE).alias("swy"),
-        F.sum("swyy").cast(SUM_TYPE).alias("swyy"))
-
-
-def _advance(state: DataFrame, splits: DataFrame, keys) -> DataFrame:
-    """Move every cell at a split node to a child; cells at leaves drop out."""
-    sp = splits.where(F.col("feature").isNotNull()).select(
-        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("bin").alias("_b"))
-    moved = state.join(sp, [*keys, "tree", "node"], "inner")
-    go_right = (F.element_at(F.col("_bins"), F.col("_f") + 1) > F.col("_b")).cast("int")
-    return moved.withColumn("node", F.col("node") * 2 + go_right).drop("_f", "_b")
-
-
-def _splits(stats: DataFrame, edges: DataFrame, keys, last_level: bool) -> DataFrame:
-    """Best split per node, or a leaf with its mean label when no split lowers the error."""
-    node_w = Window.partitionBy(*keys, "tree", "node")
-    cum_w = node_w.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    s = (stats.withColumn("tw", F.sum("sw").over(node_w))
-         .withColumn("twy", F.sum("swy").over(node_w))
-         .withColumn("twyy", F.sum("swyy").over(node_w))
-         .withColumn("lw", F.sum("sw").over(cum_w))
-         .withColumn("lwy", F.sum("swy").over(cum_w))
-         .withColumn("lwyy", F.sum("swyy").over(cum_w)))
-
-    def sse(w, wy, wyy):
-        return F.col(wyy).cast("double") - F.col(wy).cast("double") ** 2 / F.col(w).cast("double")
-
-    s = (s.withColumn("rw", F.col("tw") - F.col("lw"))
-         .withColumn("rwy", (F.col("twy") - F.col("lwy")).cast(SUM_TYPE))
-         .withColumn("rwyy", (F.col("twyy") - F.col("lwyy")).cast(SUM_TYPE)))
-    total = sse("tw", "twy", "twyy")
-    gain = F.when(F.col("rw") > 0, total - sse("lw", "lwy", "lwyy") - sse("rw", "rwy", "rwyy"))
-    s = s.withColumn("gain", gain).withColumn("_total", total)
-    best = s.groupBy(*keys, "tree", "node").agg(
-        F.first("feature").alias("feature"),
-        F.max_by(F.struct("bin", "gain"), F.struct(F.coalesce("gain", F.lit(-1.0)),
-                                                   -F.col("bin"))).alias("_best"),
-        F.first("tw").alias("tw"), F.first("twy").alias("twy"), F.first("_total").alias("_total"))
-    splits_ok = (~F.lit(last_level)) & F.col("_best.gain").isNotNull() \
-        & (F.col("_best.gain") > F.greatest(F.lit(1e-12) * F.abs(F.col("_total")), F.lit(1e-300)))
-    with_edges = _attach(best, edges, keys)
-    threshold = F.element_at(F.element_at(F.col("_edges"), F.col("feature") + 1),
-                             F.col("_best.bin") + 1)
-    mean = F.col("twy").cast("double") / F.col("tw").cast("double")
-    return with_edges.select(
-        *keys, "tree", "node",
-        F.when(splits_ok, F.col("feature")).alias("feature"), F.col("_best.bin").alias("bin"),
-        F.when(splits_ok, threshold).alias("threshold"),
-        F.when(~splits_ok, mean).alias("value"),
-        F.when(splits_ok, F.col("_best.gain")).alias("gain"))
+def _less(x: Column):
+    return lambda cut: cut < x
+
+
+def _match(left: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with its group's row of `table`, whose key columns are renamed away; null keys match."""
+    named = table.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[c for c in table.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return left.join(named, reduce(Column.__and__, same, F.lit(True)), "left").drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def _cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Bootstrap-weighted label sums per group and cell of bins, one of each tree: the only pass over the rows."""
+    def total(value: Column) -> Column:
+        return F.array(*[F.sum((F.element_at("_w", t + 1) * value).cast(SUM_TYPE)).cast("double") for t in range(TREES)])
+
+    weights = F.array(*[F.sum(F.element_at("_w", t + 1).cast("long")).cast("double") for t in range(TREES)])
+    return rows.groupBy(*keys, "_bins").agg(
+        weights.alias("_sw"), total(F.col("_y")).alias("_swy"), total(F.col("_y") * F.col("_y")).alias("_swyy"))
+
+
+def _tree(bins: np.ndarray, sums: np.ndarray, feature: np.ndarray, edges: list[list[float]], max_depth: int):
+    """The nodes of one tree: number, feature, threshold, value and gain.
+
+    `bins` has a row per cell and `sums` the weight, labels and squared labels of each; `feature` names the feature tried
+    at each node. A node splits where the squared error falls most, at the lowest of equal bins, or is a leaf.
+    """
+    def error(part: np.ndarray) -> np.ndarray:
+        return part[2] - part[1] ** 2 / part[0]
+
+    open_nodes = [(1, np.flatnonzero(sums[0] > 0))]
+    while open_nodes:
+        node, held = open_nodes.pop()
+        if not len(held):
+            continue  # a tree that drew no rows
+        tried = int(feature[node])
+        at = bins[held, tried]
+        left = np.cumsum([np.bincount(at, part[held]) for part in sums], axis=1)
+        whole = left[:, -1]
+        if node < 1 << max_depth:
+            inner = np.flatnonzero((left[0] > 0) & (left[0] < whole[0]))
+            gains = error(whole) - error(left[:, inner]) - error(whole[:, None] - left[:, inner])
+            best = int(gains.argmax()) if len(inner) else 0
+            if len(inner) and gains[best] > max(1e-12 * abs(error(whole)), 1e-300):
+                cut = int(inner[best])
+                yield node, tried, edges[tried][cut], None, float(gains[best])
+                open_nodes += [(2 * node, held[at <= cut]), (2 * node + 1, held[at > cut])]
+                continue
+        yield node, None, None, float(whole[1] / whole[0]), None
+
+
+def _surface(nodes: dict[int, tuple], coordinates: np.ndarray, max_depth: int) -> np.ndarray:
+    """One tree's value at every point; `nodes` has feature, threshold and value by number."""
+    feature, threshold, value = np.full(2 << max_depth, -1), np.zeros(2 << max_depth), np.zeros(2 << max_depth)
+    for node, (f, t, v) in nodes.items():
+        feature[node], threshold[node], value[node] = (-1, 0.0, v) if f is None else (f, t, 0.0)
+    at, points = np.ones(coordinates.shape[1], np.int64), np.arange(coordinates.shape[1])
+    for _ in range(max_depth):
+        split = feature[at] >= 0
+        at = np.where(split, 2 * at + (coordinates[feature[at], points] > threshold[at]), at)
+    return value[at]
 
 
 def _materialise(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -211,75 +208,75 @@ def fit_forests(data: DataFrame, keys, label: str, features,
                 seed: int = SEED, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Fit one forest per group of ``keys`` on the rows of ``data``.
 
-    A level sums the cells per node and bin, picks the splits, and moves the
-    cells down one level through a join with the split table. Levels are
-    written to the shared folder, so the plans stay shallow and a lost executor
-    costs one level, not the whole fit.
     Returns the model as a table of nodes: ``keys, tree, node, feature,
     threshold, value, gain``; split nodes carry a feature index, threshold
     (greater goes right) and the bootstrap-weighted squared error the split
     removed, leaves a value.
     """
-    keys = _keys(keys)
-    features = list(features)
-    spark = data.sparkSession
-    folder = scratch_path(spark, "forest")
+    keys, features = _keys(keys), list(features)
+    folder = scratch_path(data.sparkSession, "forest")
     prepared = _materialise(_prepare(data, keys, label, features, seed), folder, "rows")
-    edges = _materialise(_bin_edges(prepared, keys, len(features)), folder, "edges")
+    number = F.sequence(F.lit(0), F.lit(TREES * NODE_SPAN - 1))
+    tried = F.transform(number, lambda i: F.pmod(F.xxhash64(
+        F.lit(seed), *keys, F.floor(i / NODE_SPAN).cast("int"), (i % NODE_SPAN).cast("int")), F.lit(len(features))).cast("int"))
+    edges = _materialise(_bin_edges(prepared, keys, len(features)).withColumn("_tried", tried), folder, "edges")
     bins = F.transform(F.sequence(F.lit(0), F.lit(len(features) - 1)), lambda i: F.size(
         F.filter(F.element_at(F.col("_edges"), i + 1),
                  lambda t: t < F.element_at(F.col("_x"), i + 1))))
-    rows = _attach(prepared, edges, keys).withColumn("_bins", bins)
-    state = _materialise(_cells(rows, keys), folder, "cells")
-    model = None
-    for depth in range(max_depth + 1):
-        stats = _level_stats(state, keys, seed, len(features))
-        level = _materialise(_splits(stats, edges, keys, depth == max_depth), folder, f"level-{depth}")
-        model = level if model is None else model.unionByName(level)
-        if depth < max_depth:
-            state = _materialise(_advance(state, level, keys), folder, f"cells-{depth}")
-    return _materialise(model.drop("bin"), folder, "model")
+    cells = _cells(_match(prepared, edges.drop("_tried"), keys).withColumn("_bins", bins), keys)
+
+    def grow(cells: pa.Table, edges: pa.Table) -> pa.Table:
+        held = sorted(zip(*(cells[name].to_pylist() for name in ("_bins", "_sw", "_swy", "_swyy"))))
+        bins, sums = np.array([cell[0] for cell in held]), np.array([cell[1:] for cell in held])  # cell, sum, tree
+        tried = np.array(edges["_tried"][0].as_py()).reshape(TREES, NODE_SPAN)
+        nodes = [(tree, *node) for tree in range(TREES)
+                 for node in _tree(bins, sums[:, :, tree].T, tried[tree], edges["_edges"][0].as_py(), max_depth)]
+        columns = [*([edges[k][0].as_py()] * len(nodes) for k in keys), *zip(*nodes)]
+        return pa.table([pa.array(values, kind.type) for values, kind in zip(columns, arrow)], schema=arrow)
+
+    schema = T.StructType([*[data.schema[k] for k in keys], *NODES.fields])
+    arrow = to_arrow_schema(schema)
+    if data.isEmpty():
+        return data.sparkSession.createDataFrame([], schema)
+    # The sums are small, but growing from them is not: a stated number of partitions keeps them from being merged.
+    tasks = data.sparkSession.sparkContext.defaultParallelism if keys else 1
+    group = keys or ["_all"]
+    cells, edges = (side.withColumn("_all", F.lit(0)).repartition(tasks, *group) for side in (cells, edges))
+    grown = cells.groupBy(*group).cogroup(edges.groupBy(*group)).applyInArrow(grow, schema)
+    return _materialise(grown, folder, "model")
 
 
 def predict_forests(data: DataFrame, model: DataFrame, keys, features,
                     out: str = "prediction", max_depth: int = MAX_DEPTH) -> DataFrame:
     """Add the mean of the group's tree predictions to every row of ``data``.
 
-    A prediction depends only on the group and the feature values, so each
-    distinct (group, features) point is routed once: every tree walks it down
-    through one join per level with the split table and a last one
-    with the leaves, and the trees' values are averaged in tree order (the
-    same sum whatever the partitioning). The predictions then join back to
-    the rows on the point. Trees that drew no rows, and groups without a
-    model, contribute nothing; a row with no tree at all gets null.
+    The thresholds of a group's trees cut each feature into at most 32 bins,
+    and the forest has one value per cell of those bins. One join on the group
+    brings the bins and values, and each row looks its cell up. Trees that drew no rows
+    contribute nothing; groups without a model and rows that lack a feature get null.
     """
-    keys = _keys(keys)
-    features = list(features)
-    point = [*keys, *features]
-    x = F.array(*[F.col(f).cast("double") for f in features])
-    pairs = (data.select(*point).distinct()
-             .select(*point, x.alias("_xp"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-                     .alias("tree"))
-             .withColumn("node", F.lit(1)))
-    splits = model.where(F.col("feature").isNotNull()).select(
-        *keys, "tree", "node", F.col("feature").alias("_f"), F.col("threshold").alias("_thr"))
-    for _ in range(max_depth):
-        j = pairs.join(splits, [*keys, "tree", "node"], "left")
-        go_right = (F.element_at(F.col("_xp"), F.col("_f") + 1) > F.col("_thr")).cast("int")
-        pairs = j.withColumn("node", F.when(F.col("_f").isNotNull(), F.col("node") * 2 + go_right)
-                             .otherwise(F.col("node"))).drop("_f", "_thr")
-    leaves = model.where(F.col("value").isNotNull()).select(
-        *keys, "tree", "node", F.col("value").alias("_v"))
-    valued = pairs.join(leaves, [*keys, "tree", "node"], "left").where(F.col("_v").isNotNull())
-    ordered = F.array_sort(F.collect_list(F.struct("tree", "_v")))
-    renamed = {c: f"_p{i}" for i, c in enumerate(point)}
-    preds = valued.groupBy(*point).agg(ordered.alias("_vs")).select(
-        *[F.col(c).alias(renamed[c]) for c in point],
-        (F.aggregate(F.col("_vs"), F.lit(0.0), lambda acc, e: acc + e["_v"])
-         / F.size("_vs")).alias(out))
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in point]
-    joined = data.join(preds, cond, "left")
-    return joined.select(*data.columns, out)
+    keys, features = _keys(keys), list(features)
+
+    def tabulate(nodes: pa.Table) -> pa.Table:
+        trees: dict[int, dict] = {}
+        for tree, node, feature, threshold, value in zip(*(nodes[c].to_pylist() for c in ("tree", "node", "feature", "threshold", "value"))):
+            trees.setdefault(tree, {})[node] = (feature, threshold, value)
+        splits = {(f, t) for tree in trees.values() for f, t, _ in tree.values() if f is not None}
+        cuts = [sorted(t for f, t in splits if f == i) for i in range(len(features))]
+        grid = np.meshgrid(*[[*c, np.inf] for c in cuts], indexing="ij")  # the upper end of each cell belongs to it
+        points = np.stack([axis.reshape(-1) for axis in grid])
+        total = sum(_surface(trees[tree], points, max_depth) for tree in sorted(trees)) / len(trees)
+        columns = [*([nodes[k][0].as_py()] for k in keys), [cuts], [total.tolist()]]
+        return pa.table([pa.array(values, kind.type) for values, kind in zip(columns, arrow)], schema=arrow)
+
+    schema = T.StructType([*[model.schema[k] for k in keys], *TABULATED.fields])
+    arrow = to_arrow_schema(schema)
+    table = model.withColumn("_all", F.lit(0)).groupBy(*(keys or ["_all"])).applyInArrow(tabulate, schema)
+    below = [F.size(F.filter(F.element_at("_cuts", i + 1), _less(F.col(name).cast("double")))) for i, name in enumerate(features)]
+    cell = reduce(lambda before, i: before * (F.size(F.element_at("_cuts", i + 1)) + 1) + below[i], range(len(features)), F.lit(0))
+    known = reduce(Column.__and__, [F.col(name).isNotNull() for name in features])
+    value = F.when(known & F.col("_values").isNotNull(), F.element_at("_values", cell + 1))
+    return _match(data, table, keys).select(*data.columns, value.alias(out))
 
 
 def feature_importance(model: DataFrame, keys, features) -> DataFrame:
