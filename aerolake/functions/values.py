@@ -32,3 +32,18 @@ def all_usable(*cols) -> Column:
     for c in cols:
         out = out & usable(c)
     return out
+
+
+def _exact(c) -> Column:
+    """A usable value as a decimal with twelve places; what is too large for one is no measurement."""
+    return usable_or_null(c).try_cast("decimal(38,12)")
+
+
+def exact_sum(c) -> Column:
+    """The sum of the usable values, the same in any order of rows."""
+    return F.sum(_exact(c))
+
+
+def exact_mean(c) -> Column:
+    """The mean of the usable values, the same in any order of rows, so that equal means compare equal."""
+    return (F.sum(_exact(c)) / F.count(_exact(c))).cast("double")

@@ -5,6 +5,7 @@ table is de-duplicated on every column before it is flattened, since rows
 differing in any landed field are distinct landings. Every aggregate here is
 algebraic or mergeable, so Spark combines partial results before the shuffle
 and a city holding a large share of the rows never lands in one task whole.
+Means come from exact sums, so no order of rows changes them or their ranks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.timeparse import (parse_reading_time, utc_day, utc_hour_of_day)
-from aerolake.functions.values import all_usable, usable, usable_or_null
+from aerolake.functions.values import all_usable, exact_mean, exact_sum, usable, usable_or_null
 from aerolake.operators.flatten import flatten_air_quality, flatten_weather, normalize_utc
 
 TOP_CITIES = 10
@@ -30,12 +31,12 @@ def pollution_by_city(air_raw: DataFrame) -> DataFrame:
     r = distinct_readings(air_raw)
     ok = usable("value")
     return r.groupBy("city_name").agg(
-        F.avg(F.when(ok, F.col("latitude"))).alias("latitude"),
-        F.avg(F.when(ok, F.col("longitude"))).alias("longitude"),
+        exact_mean(F.when(ok, F.col("latitude"))).alias("latitude"),
+        exact_mean(F.when(ok, F.col("longitude"))).alias("longitude"),
         F.count(usable_or_null("value")).alias("n"),
-        F.avg(usable_or_null("value")).alias("pm25_mean"),
+        exact_mean("value").alias("pm25_mean"),
         F.max(usable_or_null("value")).alias("pm25_max"),
-        F.avg(usable_or_null("pm10")).alias("pm10_mean"),
+        exact_mean("pm10").alias("pm10_mean"),
     )
 
 
@@ -44,9 +45,9 @@ def daily_city_pollution(air_raw: DataFrame) -> DataFrame:
     r = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())
     return r.groupBy("city_name", utc_day("timestamp_utc").alias("reading_day")).agg(
         F.count(usable_or_null("value")).alias("n"),
-        F.avg(usable_or_null("value")).alias("pm25_mean"),
+        exact_mean("value").alias("pm25_mean"),
         F.max(usable_or_null("value")).alias("pm25_max"),
-        F.avg(usable_or_null("pm10")).alias("pm10_mean"),
+        exact_mean("pm10").alias("pm10_mean"),
     )
 
 
@@ -58,13 +59,13 @@ def pollution_trend_7d(air_raw: DataFrame) -> DataFrame:
     """
     r = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())
     daily = r.groupBy("city_name", utc_day("timestamp_utc").alias("reading_day")).agg(
-        F.count(usable_or_null("value")).alias("_n"), F.sum(usable_or_null("value")).alias("_s"))
+        F.count(usable_or_null("value")).alias("_n"), exact_sum("value").alias("_s"))
     w = (Window.partitionBy("city_name").orderBy(F.unix_date("reading_day"))
          .rangeBetween(-6, 0))
     n7 = F.sum("_n").over(w)
     s7 = F.sum("_s").over(w)
     return daily.select("city_name", "reading_day", n7.cast("long").alias("n_7d"),
-                        F.when(n7 > 0, s7 / n7).alias("pm25_mean_7d"))
+                        F.when(n7 > 0, s7 / n7).cast("double").alias("pm25_mean_7d"))
 
 
 def top_polluted_cities_daily(air_raw: DataFrame, k: int = TOP_CITIES) -> DataFrame:
@@ -87,7 +88,7 @@ def pollution_by_location(air_raw: DataFrame) -> DataFrame:
                                          & F.col("longitude").isNotNull())
     g = r.groupBy("city_name", "latitude", "longitude").agg(
         F.count(usable_or_null("value")).alias("n"),
-        F.avg(usable_or_null("value")).alias("pm25_mean"),
+        exact_mean("value").alias("pm25_mean"),
         F.max(usable_or_null("value")).alias("pm25_max"))
     loc = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     return g.select("city_name", "latitude", "longitude", loc.alias("location"), "n",
@@ -99,7 +100,7 @@ def diurnal_profile(air_raw: DataFrame) -> DataFrame:
     r = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())
     return r.groupBy("city_name", utc_hour_of_day("timestamp_utc").alias("utc_hour")).agg(
         F.count(usable_or_null("value")).alias("n"),
-        F.avg(usable_or_null("value")).alias("pm25_mean"))
+        exact_mean("value").alias("pm25_mean"))
 
 
 def pm25_percentiles_approx(air_raw: DataFrame,
@@ -138,9 +139,9 @@ def daily_city_weather(weather_raw: DataFrame) -> DataFrame:
     w = w.where(F.col("_t").isNotNull())
     return w.groupBy("city_name", utc_day("_t").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(usable_or_null("temperature")).alias("temperature_mean"),
-        F.avg(usable_or_null("windspeed")).alias("windspeed_mean"),
-        F.avg(usable_or_null("precipitation")).alias("precipitation_mean"))
+        exact_mean("temperature").alias("temperature_mean"),
+        exact_mean("windspeed").alias("windspeed_mean"),
+        exact_mean("precipitation").alias("precipitation_mean"))
 
 
 def _nearest_countries(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def country_pollution_monthly(air_raw: DataFrame, locations: DataFrame) -> DataF
     point = ["city_name", "latitude", "longitude"]
     readings = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull() & all_usable("latitude", "longitude", "value"))
     months = readings.groupBy(*point, F.trunc(utc_day("timestamp_utc"), "month").alias("month")).agg(
-        F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak"))
+        F.count("*").alias("n"), exact_sum("value").alias("total"), F.max("value").alias("peak"))
     places = locations.where(all_usable("lat", "lon") & F.col("country").isNotNull()).withColumnRenamed("name", "city_name")
     names = places.groupBy("city_name").agg(F.min("country").alias("only"), F.max("country").alias("last"))
     points = air_raw.where(all_usable("latitude", "longitude")).select(*point).distinct()
@@ -171,7 +172,7 @@ def country_pollution_monthly(air_raw: DataFrame, locations: DataFrame) -> DataF
               .withColumn("country", F.coalesce("nearest", "only")))
     levels = F.element_at(F.array(*map(F.lit, ["country_month", "country", "month", "world"])), F.grouping_id().cast("int") + 1)
     return placed.groupingSets([["country", "month"], ["country"], ["month"], []], "country", "month").agg(
-        levels.alias("level"), F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("pm25_mean"),
+        levels.alias("level"), F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).cast("double").alias("pm25_mean"),
         F.max("peak").alias("pm25_max")).select("level", "country", "month", "n", "pm25_mean", "pm25_max")
 
 
@@ -204,14 +205,14 @@ def city_day_features(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     a = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())
     a = a.groupBy("city_name", utc_day("timestamp_utc").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("n_air"),
-        F.avg(usable_or_null("value")).alias("pm25_mean"),
-        F.avg(usable_or_null("pm10")).alias("pm10_mean"))
+        exact_mean("value").alias("pm25_mean"),
+        exact_mean("pm10").alias("pm10_mean"))
     w = normalize_utc(flatten_weather(weather_raw.dropDuplicates()))
     w = w.where(F.col("weather_time_utc").isNotNull())
     w = w.groupBy("city_name", utc_day("weather_time_utc").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("n_weather"),
-        F.avg(usable_or_null("temperature")).alias("temperature_mean"),
-        F.avg(usable_or_null("windspeed")).alias("windspeed_mean"))
+        exact_mean("temperature").alias("temperature_mean"),
+        exact_mean("windspeed").alias("windspeed_mean"))
     return a.join(w, ["city_name", "reading_day"], "inner").select(
         "city_name", "reading_day", "n_air", "n_weather", "pm25_mean", "pm10_mean",
         "temperature_mean", "windspeed_mean")
@@ -220,25 +221,34 @@ def city_day_features(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
 def weather_correlation(joined: DataFrame) -> DataFrame:
     """Pearson r of PM2.5 and PM10 with temperature and wind speed, per city and overall.
 
-    The four pairs are unpivoted per row and all groups (per city, and the
-    overall row with a null city) come out of one grouping-sets aggregation.
+    One aggregation gathers each city's moments of all four pairs. The overall
+    row (its city is null) comes from those moments and reads no row again.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(p).alias("pollutant"), F.lit(f).alias("factor"),
-                 F.col(pc).alias("x"), F.col(f).alias("y"))
-        for p, pc in (("pm2_5", "value"), ("pm10", "pm10"))
-        for f in ("temperature", "windspeed")]))
-    long = joined.select("city_name", pairs.alias("_p")).select(
-        "city_name", "_p.pollutant", "_p.factor", "_p.x", "_p.y")
-    both = all_usable("x", "y")
-    x = F.when(both, F.col("x"))
-    y = F.when(both, F.col("y"))
-    g = long.groupingSets([["city_name", "pollutant", "factor"], ["pollutant", "factor"]],
-                          "city_name", "pollutant", "factor").agg(
-        F.count(x).alias("n"), F.covar_pop(x, y).alias("_c"),
-        F.stddev_pop(x).alias("_sx"), F.stddev_pop(y).alias("_sy"))
-    r = F.col("_c") / (F.col("_sx") * F.col("_sy"))
-    ok = (F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    moments = []
+    for pollutant, column in (("pm2_5", "value"), ("pm10", "pm10")):
+        for factor in ("temperature", "windspeed"):
+            both = all_usable(column, factor)
+            x, y = F.when(both, F.col(column)), F.when(both, F.col(factor))
+            moments.append(F.struct(
+                F.lit(pollutant).alias("pollutant"), F.lit(factor).alias("factor"), F.count(x).alias("n"),
+                F.coalesce(exact_mean(x), F.lit(0.0)).alias("mx"), F.coalesce(exact_mean(y), F.lit(0.0)).alias("my"),
+                *[F.coalesce(m, F.lit(0.0)).alias(name) for name, m in (
+                    ("xx", F.var_pop(x)), ("yy", F.var_pop(y)), ("xy", F.covar_pop(x, y)))]))
+    cities = joined.groupBy("city_name").agg(F.array(*moments).alias("_m")).select("city_name", F.inline("_m"))
+
+    def merged(a: str, b: str, spread: str) -> Column:
+        """The second moment over all rows: within the cities and between their means."""
+        n, first, second = F.col("n"), F.col(a), F.col(b)
+        between = F.sum(n * first * second) - F.try_divide(F.sum(n * first) * F.sum(n * second), F.sum(n))
+        return F.try_divide(F.sum(n * F.col(spread)) + between, F.sum(n))
+
+    levels = F.grouping("city_name") == 1
+    alone = [F.when(levels, merged(a, b, spread)).otherwise(F.first(spread)).alias(spread)
+             for a, b, spread in (("mx", "mx", "xx"), ("my", "my", "yy"), ("mx", "my", "xy"))]
+    g = cities.groupingSets(
+        [["city_name", "pollutant", "factor"], ["pollutant", "factor"]], "city_name", "pollutant", "factor").agg(F.sum("n").alias("n"), *alone)
+    r = F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))
+    ok = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
     r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return g.select("city_name", "pollutant", "factor", "n", r.alias("r"))
 
@@ -251,4 +261,4 @@ def pollution_weather_bins(city_time_joined: DataFrame, width: float = 5.0) -> D
         return (F.floor(F.col(c) / width) * width).cast("double")
 
     return j.groupBy(band("windspeed").alias("wind_band"), band("temperature").alias("temp_band")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("pm25_mean"))
+        .agg(F.count(F.lit(1)).alias("n"), exact_mean("value").alias("pm25_mean"))

@@ -10,7 +10,8 @@ WITH air AS (
             CASE WHEN pm10 IS NOT NULL AND NOT isnan(pm10) THEN pm10 END AS upm10
   FROM air
 
-), daily AS (SELECT city_name, CAST(timestamp_utc AS DATE) AS reading_day, count(uv) AS n, avg(uv) AS pm25_mean,
+), daily AS (SELECT city_name, CAST(timestamp_utc AS DATE) AS reading_day, count(uv) AS n,
+       round(CAST(sum(CAST(uv AS DECIMAL(38,12))) AS DOUBLE) / count(uv), 12) AS pm25_mean,
        max(uv) AS pm25_max, avg(upm10) AS pm10_mean
 FROM u WHERE timestamp_utc IS NOT NULL GROUP BY city_name, reading_day)
 SELECT reading_day, CAST(position AS INTEGER) AS position, city_name, pm25_mean, n FROM (
