@@ -131,19 +131,32 @@ def parse_responses(fetches: DataFrame) -> DataFrame:
     )
 
 
-def attempts_by_request(fetches: DataFrame) -> DataFrame:
-    """Distinct attempts clustered by request, with the payload flag in place of the body.
+def tagged_attempts(fetches: DataFrame) -> DataFrame:
+    """Logged attempts with `_ok` and the tagged `payload`, null without one, in place of the body."""
+    return with_payload(fetches).withColumns({"_ok": ok_flag(), "payload": tag_city("_v", "name")}).drop("body", "_v")
+
+
+def by_request(attempts: DataFrame) -> DataFrame:
+    """Distinct attempts clustered by request.
 
-    Bodies are parsed where they are read, so none is shuffled. One shuffle on the request key serves both the
-    de-duplication by fetch id (a fetch id belongs to one request) and any per-request window after it.
+    One shuffle on the request key serves both the de-duplication by fetch id (a fetch id belongs to one request) and
+    any per-request window after it.
     """
-    flagged = with_payload(fetches).withColumn("_ok", ok_flag()).drop("body", "_v")
-    return flagged.repartition(*REQUEST_KEY).dropDuplicates([*REQUEST_KEY, "fetch_id"])
+    return attempts.drop("payload").repartition(*REQUEST_KEY).dropDuplicates([*REQUEST_KEY, "fetch_id"])
+
+
+def attempts_by_request(fetches: DataFrame) -> DataFrame:
+    """`by_request` of a fetch log; bodies are parsed where they are read, so none is shuffled."""
+    return by_request(with_payload(fetches).withColumn("_ok", ok_flag()).drop("body", "_v"))
 
 
 def fetch_failures(fetches: DataFrame) -> DataFrame:
     """Attempts that gave no payload, with the reason and whether the request recovered."""
-    a = attempts_by_request(fetches)
+    return failures(attempts_by_request(fetches))
+
+
+def failures(a: DataFrame) -> DataFrame:
+    """`fetch_failures` of attempts that are already clustered by request."""
     recovered = F.max(F.col("_ok").cast("int")).over(Window.partitionBy(*REQUEST_KEY)) == 1
     return (a.withColumn("recovered", recovered)
             .where(~F.col("_ok"))
@@ -151,11 +164,9 @@ def fetch_failures(fetches: DataFrame) -> DataFrame:
                     failure_reason(F.col("_ok")).alias("reason"), "recovered"))
 
 
-def landed_payloads(fetches: DataFrame) -> DataFrame:
-    """Distinct attempts with a usable payload: ``fetch_id, feed, ds, fetched_at, payload``."""
-    ok = with_payload(keep_successful(distinct_fetches(fetches))).where(ok_flag())
-    return ok.select("fetch_id", "feed", "ds", "fetched_at",
-                     tag_city("_v", "name").alias("payload"))
+def landed_payloads(attempts: DataFrame) -> DataFrame:
+    """Distinct `tagged_attempts` with a payload: ``fetch_id, feed, ds, fetched_at, payload``."""
+    return distinct_fetches(attempts.where("_ok")).select("fetch_id", "feed", "ds", "fetched_at", "payload")
 
 
 def read_payloads(payloads: DataFrame) -> DataFrame:

@@ -83,15 +83,18 @@ def land_raw_feeds(spark: SparkSession, lake: Lake, fetches: DataFrame, ds=None)
 
     Payloads keep every field of the response and carry the requested city
     name. Attempts without a payload go to the failures table. Each (feed,
-    date) unit present is replaced; other units stay. Returns the fields the
+    date) unit present is replaced; other units stay. Each response is parsed
+    once; both tables are written from what that gave. Returns the fields the
     readers use, read back from the landed layer.
     """
     pin_utc(spark)
-    log = _on_date(fetches, ds)
+    staged, attempts = scratch_path(spark, "attempts"), ingest.tagged_attempts(_on_date(fetches, ds))
+    attempts.write.parquet(staged)
+    log = spark.read.schema(attempts.schema).parquet(staged)
     payloads = ingest.landed_payloads(log)
     _write_units(payloads.select("fetch_id", "fetched_at", "payload", "feed", "ds"), lake.raw,
                  ds, log)
-    failures = ingest.fetch_failures(log).select(
+    failures = ingest.failures(ingest.by_request(log)).select(
         "fetch_id", "loc_id", "name", "fetched_at", "status", "reason", "recovered", "feed", "ds")
     _write_units(failures, lake.failures, ds, log)
     return ingest.read_payloads(read_raw(spark, lake, ds=ds))
