@@ -38,8 +38,9 @@ from aerolake.llm.pieces import PieceIds, by_size
 RANGE, FAN = 1 << 16, 16
 #: Links of neighbouring documents that share one look-up of corpus-wide counts.
 _BLOCK = 1 << 20
-#: Units that a worker remembers.
-_REMEMBERED = 1 << 18
+#: Units that a worker remembers, and characters of text that it aligns at once.
+_REMEMBERED = 3 << 16
+_CHARS = 1 << 18
 #: Bits of a token id.
 _ID = 20
 _MASK = (1 << _ID) - 1
@@ -297,7 +298,7 @@ def _short(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterato
     blocks = _Blocks(0)
     for batch in batches:
         done = 0
-        for texts in by_size(batch.column("text")):
+        for texts in by_size(batch.column("text"), _CHARS):
             found = _units(paths).documents([f" {text}" if text else "" for text in texts])
             yield _documents(batch.column("doc_id").slice(done, len(texts)), found, blocks.next(len(found.links)))
             done += len(texts)
