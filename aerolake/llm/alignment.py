@@ -81,8 +81,12 @@ class Side:
     """One tokenizer: the ids of texts unit by unit, each distinct one once, and the bytes of its tokens."""
 
     def __init__(self, encode, octets: list[bytes]):
-        self.encode, self.known, self.octets = encode, PieceIds(_REMEMBERED), octets
+        self.encode, self.octets = encode, octets
         self.sizes = np.array(list(map(len, octets)))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = PieceIds(_REMEMBERED)
 
     def ids(self, split: list[list[str]]) -> list[np.ndarray]:
         """The ids of texts that are cut into units."""
@@ -228,8 +232,8 @@ def _documents(doc_ids: pa.Array, found: Summary, block: int) -> pa.RecordBatch:
 class Units:
     """Aligns each distinct unit once and remembers what it adds to a text; forgets all units if they are too many."""
 
-    def __init__(self, sides: tuple[Side, Side]):
-        self.sides, self.summarize = sides, Summarizer(sides)
+    def __init__(self, sides: tuple[Side, Side], summarize: Summarizer):
+        self.sides, self.summarize = sides, summarize
         self.forget()
 
     def forget(self) -> None:
@@ -278,29 +282,24 @@ class Units:
 
 @lru_cache(1)
 def _units(paths: tuple[str, str]) -> Units:
-    return Units(_sides(*paths))
+    return Units(_sides(*paths), _summarizer(paths))
 
 
-class _Blocks:
-    """Numbers for blocks of neighbouring documents, `kind` being the last bit."""
-
-    def __init__(self, kind: int):
-        self.kind, self.number, self.size = kind, TaskContext.get().partitionId() << 32, 0
-
-    def next(self, links: int) -> int:
-        self.size += links
-        if self.size > _BLOCK:
-            self.number, self.size = self.number + 1, links
-        return self.number << 1 | self.kind
+@lru_cache(1)
+def _summarizer(paths: tuple[str, str]) -> Summarizer:
+    return Summarizer(_sides(*paths))
 
 
 def _short(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
-    blocks = _Blocks(0)
+    number, links = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         done = 0
         for texts in by_size(batch.column("text"), _CHARS):
             found = _units(paths).documents([f" {text}" if text else "" for text in texts])
-            yield _documents(batch.column("doc_id").slice(done, len(texts)), found, blocks.next(len(found.links)))
+            links += len(found.links)
+            if links > _BLOCK:
+                number, links = number + 1, len(found.links)
+            yield _documents(batch.column("doc_id").slice(done, len(texts)), found, number << 1)
             done += len(texts)
 
 
@@ -334,27 +333,30 @@ def _tokenized(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Ite
             ranges = list(zip(*(row.column(name).to_pylist() for name in ("a", "a_at", "b", "b_at"))))
             keys = {name: row.column(name) for name in ("row", "part", "doc_id")}
             yield pa.RecordBatch.from_pydict(_table(keys, fragments(_sides(*paths), ranges)))
+    for side in _sides(*paths):
+        side.forget()
 
 
-def _compose(rows: pa.Table) -> pa.Table:
-    """One fragment of neighbouring ones; none if any is missing."""
+def _composed(rows: pa.Table) -> tuple[dict, Fragment | None]:
+    """The keys and the one fragment of neighbouring ones; none if any is missing."""
     rows = rows.sort_by("part").combine_chunks()
     found = _read({name: rows[name].chunk(0) for name in Fragment._fields})
     whole = None if None in [f and 1 for f in found] else reduce(Fragment.__add__, found)
     first = rows.slice(0, 1)
-    keys = {"row": first["row"], "part": pa.array([first["part"][0].as_py() // FAN], pa.int32()), "doc_id": first["doc_id"]}
+    return {"row": first["row"], "part": pa.array([first["part"][0].as_py() // FAN], pa.int32()), "doc_id": first["doc_id"]}, whole
+
+
+def _compose(rows: pa.Table) -> pa.Table:
+    keys, whole = _composed(rows)
     return pa.table(_table(keys, [whole]))
 
 
-def _long(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
-    blocks, summarize = _Blocks(1), Summarizer(_sides(*paths))
+def _long(rows: pa.Table, paths: tuple[str, str]) -> pa.Table:
+    """A long document from its last fragments. Its links are looked up on their own."""
+    keys, whole = _composed(rows)
     nothing = Summary(np.zeros((1, 3), np.int64), [""], np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1)
-            whole = _read({name: row.column(name) for name in Fragment._fields})[0]
-            found = summarize(whole, whole.cuts[-1:]) if whole else nothing
-            yield _documents(row.column("doc_id"), found, blocks.next(len(found.links)))
+    found = _summarizer(paths)(whole, whole.cuts[-1:]) if whole else nothing
+    return pa.Table.from_batches([_documents(keys["doc_id"].combine_chunks(), found, keys["row"][0].as_py() << 1 | 1)])
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -373,9 +375,10 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         _cut, "row bigint, part int, doc_id bigint, a string, a_at bigint, b string, b_at bigint")
     parts = saved(ranges.repartition("row", "part").mapInArrow(lambda batches: _tokenized(batches, paths), _FRAGMENT), "fragments")
     last = parts.agg(F.max("part")).first()[0] or 0
-    while last:
+    while last >= FAN:
         parts, last = parts.groupBy("row", F.floor(F.col("part") / FAN)).applyInArrow(_compose, _FRAGMENT), last // FAN
-    return short.unionByName(parts.mapInArrow(lambda batches: _long(batches, paths), _ALIGNED))
+    # Composed and summed up by one function, so that no task needs two Python workers.
+    return short.unionByName(parts.groupBy("row").applyInArrow(lambda rows: _long(rows, paths), _ALIGNED))
 
 
 def with_counts(aligned: DataFrame) -> DataFrame:
