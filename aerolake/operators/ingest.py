@@ -136,6 +136,19 @@ def tagged_attempts(fetches: DataFrame) -> DataFrame:
     return with_payload(fetches).withColumns({"_ok": ok_flag(), "payload": tag_city("_v", "name")}).drop("body", "_v")
 
 
+def replayed(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """`tagged_attempts` of requests answered from a fetch log: each one's attempts in order, up to the first payload.
+
+    ``requests`` have the run date ``ds``. One that the log doesn't know gets an attempt without an answer, and
+    logged attempts of other requests are left out. Payloads are tagged with the name in the request.
+    """
+    logged = fetches.select(*REQUEST_KEY, "fetch_id", "fetched_at", "status", "body")
+    attempts = tagged_attempts(requests.select(*REQUEST_KEY, "name").join(logged, REQUEST_KEY, "left").withColumn(
+        "fetch_id", F.coalesce("fetch_id", F.xxhash64(*REQUEST_KEY))))
+    earlier = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return attempts.withColumn("_done", F.coalesce(F.bool_or("_ok").over(earlier), F.lit(False))).where("not _done").drop("_done")
+
+
 def by_request(attempts: DataFrame) -> DataFrame:
     """Distinct attempts clustered by request.
 

@@ -57,16 +57,17 @@ def _on_date(df: DataFrame, ds) -> DataFrame:
 # --- fetch and land ------------------------------------------------------------------------
 
 def ingest_day(spark: SparkSession, lake: Lake, locations: DataFrame, feeds: DataFrame, ds,
-               transport=None, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+               transport=None, timeout: float = DEFAULT_TIMEOUT, tries: int = 1) -> DataFrame:
     """Fetch both feeds for every listed location and land the answers under the run date.
 
+    A request is sent again until a payload arrives, up to ``tries`` times; its last answer counts.
     The answers are written once before anything reads them, so no request is sent
     twice for a later step. Returns each request with its status, null if no
     answer came, and whether a payload landed.
     """
     pin_utc(spark)
     requests = ingest.location_requests(locations, feeds)
-    answers = fetch_feed(requests, transport, timeout, partitions=spark.sparkContext.defaultParallelism)
+    answers = fetch_feed(requests, transport, timeout, partitions=spark.sparkContext.defaultParallelism, tries=tries)
     log = ingest.identified(answers).withColumn("ds", F.lit(ds_text(ds)).cast("date"))
     staged = scratch_path(spark, "answers")
     log.write.parquet(staged)
@@ -88,7 +89,13 @@ def land_raw_feeds(spark: SparkSession, lake: Lake, fetches: DataFrame, ds=None)
     readers use, read back from the landed layer.
     """
     pin_utc(spark)
-    staged, attempts = scratch_path(spark, "attempts"), ingest.tagged_attempts(_on_date(fetches, ds))
+    _land(spark, lake, ingest.tagged_attempts(_on_date(fetches, ds)), ds)
+    return ingest.read_payloads(read_raw(spark, lake, ds=ds))
+
+
+def _land(spark: SparkSession, lake: Lake, attempts: DataFrame, ds=None) -> None:
+    """Write tagged attempts to the raw layer and the failures table."""
+    staged = scratch_path(spark, "attempts")
     attempts.write.parquet(staged)
     log = spark.read.schema(attempts.schema).parquet(staged)
     payloads = ingest.landed_payloads(log)
@@ -97,7 +104,6 @@ def land_raw_feeds(spark: SparkSession, lake: Lake, fetches: DataFrame, ds=None)
     failures = ingest.failures(ingest.by_request(log)).select(
         "fetch_id", "loc_id", "name", "fetched_at", "status", "reason", "recovered", "feed", "ds")
     _write_units(failures, lake.failures, ds, log)
-    return ingest.read_payloads(read_raw(spark, lake, ds=ds))
 
 
 def _write_units(df: DataFrame, dataset: str, ds, log: DataFrame) -> None:
@@ -291,6 +297,10 @@ def run_day(spark: SparkSession, lake: Lake, fetches: DataFrame, index: SearchIn
     previous one wrote. Returns the combined rows.
     """
     land_raw_feeds(spark, lake, fetches, ds)
+    return _landed_to_index(spark, lake, index, ds)
+
+
+def _landed_to_index(spark: SparkSession, lake: Lake, index: SearchIndex, ds=None) -> DataFrame:
     format_day(spark, lake, raw_as_table(spark, lake, "air_quality", ds),
                raw_as_table(spark, lake, "weather", ds), ds)
     combined = combine_and_predict(spark, lake, ds)
@@ -298,6 +308,33 @@ def run_day(spark: SparkSession, lake: Lake, fetches: DataFrame, index: SearchIn
     return combined
 
 
+def fetch_to_index(spark: SparkSession, lake: Lake, locations: DataFrame, feeds: DataFrame, index: SearchIndex, ds,
+                   transport=None, timeout: float = DEFAULT_TIMEOUT, tries: int = 3) -> DataFrame:
+    """The run of one date in one call: ask both services about every listed location, and go on to the index.
+
+    A request is sent up to ``tries`` times until a payload arrives. One that gets none is listed among the
+    failures and stops no other. Returns the combined rows. Running a date again replaces its layers and documents.
+    """
+    ingest_day(spark, lake, locations, feeds, ds, transport, timeout, tries)
+    return _landed_to_index(spark, lake, index, ds)
+
+
+def replay_to_index(spark: SparkSession, lake: Lake, locations: DataFrame, feeds: DataFrame, fetches: DataFrame,
+                    index: SearchIndex, ds=None) -> DataFrame:
+    """`fetch_to_index` with a recorded fetch log in place of the services, for one run date or all that it holds.
+
+    It shows what a run over the present location list would have given: requests are those of ``locations``,
+    and each one's answers are what the log holds for it, in order of arrival.
+    """
+    pin_utc(spark)
+    log = _on_date(fetches, ds)
+    days = [r["ds"] for r in log.select("ds").distinct().collect()] if ds is None else [ds_text(ds)]
+    requests = ingest.location_requests(locations, feeds).withColumn(
+        "ds", F.explode(F.array(*[F.lit(str(d)).cast("date") for d in days]).cast("array<date>")))
+    _land(spark, lake, ingest.replayed(requests, log), ds)
+    return _landed_to_index(spark, lake, index, ds)
+
+
 # --- backfill ------------------------------------------------------------------------------
 
 def marker_path(lake: Lake, run: str, ds) -> str:

@@ -279,6 +279,12 @@ def run_day_job(spark, root):
     return daily.run_day(spark, lake, tables.fetches(spark, root), fresh_index(spark))
 
 
+def fetch_to_index_job(spark, root):
+    """Every logged run date from the location list to the index, with the fetch log answering for the services."""
+    return daily.replay_to_index(spark, fresh_lake(spark), tables.locations(spark, root), tables.feeds(spark, root),
+                                 tables.fetches(spark, root), fresh_index(spark))
+
+
 def backfill_dates_job(spark, root):
     lake = fresh_lake(spark)
     return daily.backfill_dates(spark, lake, _air(spark, root), _weather(spark, root))
