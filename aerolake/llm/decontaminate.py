@@ -29,7 +29,7 @@ WINDOW, LITERAL = 8, 5
 SHARE = 0.3
 #: Characters of benchmark text looked up in one pass.
 BLOCK_CHARS = 1 << 24
-#: Characters of a document looked at together, and by how many the next span of a longer one overlaps them.
+#: Characters of a document read together, and by how many at least the next span of a longer one overlaps them.
 _SPAN, _OVERLAP = 1 << 19, 1 << 12
 
 NUMBERS = "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million"
@@ -213,7 +213,7 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]]):
         text, ids = read([text for _, text in items]), np.array([item for item, _ in items])
-        self.whole = Whole(text, ids)
+        self.whole, self.longest = Whole(text, ids), max(len(text) for _, text in items)
         lengths = np.bincount(text.owner[text.slots], minlength=len(items))
         self.tables, self.totals = {}, defaultdict(int)
         for size in range(LITERAL, WINDOW + 1):
@@ -242,21 +242,29 @@ class Index:
                         if patterns[k] == p:
                             yield int(owner), int(ids[k]), size << 32 | k
 
-    def leaks(self, texts: list[str]) -> list[list[int]]:
-        """Per text, the questions that it has word for word or enough windows of."""
-        text, met = read(texts), [defaultdict(set) for _ in texts]
+    def _meet(self, texts: list[str], met: list[dict[int, set]], whole: list[set]) -> None:
+        """Add the windows that each text has of a question, and the questions that it has word for word."""
+        text = read(texts)
         for owner, item, window in self.find(text):
             met[owner][item].add(window)
-        leaked = [{i for i, windows in m.items() if len(windows) >= SHARE * self.totals[i]} for m in met]
         for owner, item in self.whole.find(text):
-            leaked[owner].add(item)
-        return [sorted(items) for items in leaked]
+            whole[owner].add(item)
+
+    def _judged(self, met: dict[int, set], whole: set) -> list[int]:
+        return sorted(whole | {i for i, windows in met.items() if len(windows) >= SHARE * self.totals[i]})
 
+    def leaks(self, texts: list[str]) -> list[list[int]]:
+        """Per text, the questions that it has word for word or enough windows of."""
+        met, whole = [defaultdict(set) for _ in texts], [set() for _ in texts]
+        self._meet(texts, met, whole)
+        return list(map(self._judged, met, whole))
 
-def _long_leaks(index: Index, text: str) -> list[int]:
-    """The questions in a text of any length, looked at in overlapping spans."""
-    spans = (text[i:i + _SPAN + _OVERLAP] for i in range(0, max(1, len(text)), _SPAN))
-    return sorted({item for span in spans for item in index.leaks([span])[0]})
+    def long_leaks(self, text: str) -> list[int]:
+        """`leaks` of a text of any length: read in spans that overlap by a question, and judged as a whole."""
+        met, whole, overlap = defaultdict(set), set(), max(_OVERLAP, 2 * self.longest)
+        for i in range(0, max(1, len(text)), _SPAN):
+            self._meet([text[i:i + _SPAN + overlap]], [met], [whole])
+        return self._judged(met, whole)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Index]:
@@ -279,7 +287,7 @@ def _lookup(index: Broadcast) -> Column:
         rows = []
         for *short, last in by_size(texts, _SPAN):
             rows += index.value.leaks(short) if short else []
-            rows.append(_long_leaks(index.value, last))
+            rows.append(index.value.long_leaks(last))
         return pa.array(rows, pa.list_(pa.int64()))
 
     return leaks("text")

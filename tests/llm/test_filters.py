@@ -143,3 +143,17 @@ def test_blocks_of_questions_find_the_same(spark, monkeypatch):
     found = decontaminate.with_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert {r.doc_id: r.leaked_items for r in found.collect()} == {i: [i] for i, _ in items}
     assert found.where(F.size("leaked_items") == 0).count() == 0
+
+
+def test_questions_in_long_texts_are_found_like_in_short_ones(spark):
+    # Made-up questions: one stands in two distant halves, one runs across the place where a span of the text ends.
+    halves = [" ".join(f"{w}{x}" for x in "abcdefghijkl") for w in ("ul", "or")]
+    middle = " ".join(f"en{x}" for x in "mnopqrstuvwx")
+    long = " ".join(f"q{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(1500))
+    benchmark = spark.createDataFrame([(1, f"{halves[0]} {middle} {halves[1]}"), (2, long)], "item_id long, text string")
+    filler = "so it was. " * 47_000
+    texts = [f"{halves[0]}. {halves[1]}", f"{halves[0]}. {filler}{halves[1]}", long, filler + long, filler[:521_000] + long + filler, filler]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.leaked_items for r in decontaminate.with_leaks(docs, benchmark).select("doc_id", "leaked_items").collect()}
+    assert found[0] == found[1] == [1]
+    assert [found[i] for i in (2, 3, 4, 5)] == [[2], [2], [2], []]
