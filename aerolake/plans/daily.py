@@ -25,17 +25,18 @@ from aerolake.operators.publish import checked_documents
 from aerolake.schemas import (AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR,
                               FORMATTED_WEATHER, JOINED, WEATHER_COLUMNS, WEATHER_RAW)
 from aerolake.session import pin_utc, scratch_path
-from aerolake.sources import fs
+from aerolake.sources import fs, versions
 from aerolake.sources.http import DEFAULT_TIMEOUT, fetch_feed
+from aerolake.sources.json_arrays import read_json_arrays
 from aerolake.sources.lake import (Lake, ds_text, partition_path, scan_layer, write_date,
                                    write_dates)
 from aerolake.sources.search_index import SearchIndex, load_documents
 
-RAW_PAYLOADS_SCHEMA = "fetch_id BIGINT, fetched_at TIMESTAMP, payload STRING, feed STRING, ds DATE"
-FAILURES_SCHEMA = ("fetch_id BIGINT, loc_id BIGINT, name STRING, fetched_at TIMESTAMP, "
-                   "status INT, reason STRING, recovered BOOLEAN, feed STRING, ds DATE")
-
-
+RAW_PAYLOADS_SCHEMA = (T.StructType().add("fetch_id", T.LongType()).add("fetched_at", T.TimestampType()).add("payload", T.StringType())
+                       .add("feed", T.StringType()).add("ds", T.DateType()))
+FAILURES_SCHEMA = (T.StructType().add("fetch_id", T.LongType()).add("loc_id", T.LongType()).add("name", T.StringType())
+                   .add("fetched_at", T.TimestampType()).add("status", T.IntegerType()).add("reason", T.StringType())
+                   .add("recovered", T.BooleanType()).add("feed", T.StringType()).add("ds", T.DateType()))
 MODEL_SCHEMA = T.StructType([
     T.StructField("ds", T.DateType()), T.StructField("tree", T.IntegerType()),
     T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
@@ -108,28 +109,23 @@ def _land(spark: SparkSession, lake: Lake, attempts: DataFrame, ds=None) -> None
 
 def _write_units(df: DataFrame, dataset: str, ds, log: DataFrame) -> None:
     """Replace every (feed, ds) unit of the log, also without rows; for one run date, both feeds."""
-    if ds is not None:
-        for feed in ("air_quality", "weather"):
-            path = f"{dataset}/feed={feed}/ds={ds_text(ds)}"
-            df.where(F.col("feed") == feed).drop("feed", "ds").write.mode("overwrite").parquet(path)
-        return
-    (df.hint("rebalance", "feed", "ds").write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "ds").parquet(dataset))
-    filled = {tuple(r) for r in df.select("feed", "ds").distinct().collect()}
-    for feed, day in {tuple(r) for r in log.select("feed", "ds").distinct().collect()} - filled:
-        path = f"{dataset}/feed={feed}/ds={ds_text(day)}"
-        if fs.exists(spark := df.sparkSession, path):
-            spark.createDataFrame([], df.drop("feed", "ds").schema).write.mode("overwrite").parquet(path)
+    units = ([("air_quality", ds), ("weather", ds)] if ds is not None
+             else [tuple(r) for r in log.select("feed", "ds").distinct().collect()])
+    versions.replace(df, dataset, ["feed", "ds"], [f"feed={feed}/ds={ds_text(day)}" for feed, day in units])
 
 
 def read_raw(spark: SparkSession, lake: Lake, feed: str | None = None, ds=None) -> DataFrame:
     """The landed payload layer: ``fetch_id, fetched_at, payload, feed, ds``."""
-    if not fs.exists(spark, lake.raw):
-        return spark.createDataFrame([], RAW_PAYLOADS_SCHEMA)
-    df = spark.read.schema(RAW_PAYLOADS_SCHEMA).parquet(lake.raw)
-    if feed is not None:
-        df = df.where(F.col("feed") == feed)
-    return _on_date(df, ds)
+    wanted = {f"feed={feed}"} if feed is not None else set()
+    if ds is not None:
+        wanted.add(f"ds={ds_text(ds)}")
+    df = versions.read(spark, lake.raw, RAW_PAYLOADS_SCHEMA, lambda partition: wanted <= set(partition.split("/")))
+    return _on_date(df if feed is None else df.where(F.col("feed") == feed), ds)
+
+
+def read_failures(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The attempts that landed no payload."""
+    return versions.read(spark, lake.failures, FAILURES_SCHEMA)
 
 
 def raw_as_table(spark: SparkSession, lake: Lake, feed: str, ds=None) -> DataFrame:
@@ -144,24 +140,16 @@ def raw_as_table(spark: SparkSession, lake: Lake, feed: str, ds=None) -> DataFra
 
 # --- format --------------------------------------------------------------------------------
 
-def replace_dates(df: DataFrame, dataset: str, ds=None, dates=None, present=None) -> None:
-    """Replace one date, or every date of ``dates`` (all dates of ``df`` when None).
+def replace_dates(df: DataFrame, dataset: str, ds=None, dates=None) -> None:
+    """Replace one date, or every date of ``df``.
 
-    Dates of ``dates`` that end up without rows are overwritten empty, so stale
-    rows of an earlier or interrupted run never survive. ``present`` lists the
-    dates ``df`` holds when the caller already knows them; otherwise they are
-    read from ``df`` (one extra pass).
+    Dates of ``dates`` that end up without rows are emptied, so stale
+    rows of an earlier or interrupted run never survive.
     """
     if ds is not None:
         write_date(df, dataset, ds)
-        return
-    write_dates(df, dataset)
-    if dates:
-        if present is None:
-            present = [r["ds"] for r in df.select("ds").distinct().collect()]
-        for d in sorted(set(dates) - set(present)):
-            if fs.exists(df.sparkSession, partition_path(dataset, d)):
-                write_date(df.sparkSession.createDataFrame([], df.schema), dataset, d)
+    else:
+        write_dates(df, dataset, dates or ())
 
 
 def format_day(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw: DataFrame,
@@ -176,14 +164,11 @@ def format_day(spark: SparkSession, lake: Lake, air_raw: DataFrame, weather_raw:
     air = flatten_passthrough(_on_date(air_raw, ds), AIR_NESTED, None, flatten_air_quality)
     weather = flatten_passthrough(_on_date(weather_raw, ds), WEATHER_NESTED, WEATHER_COLUMNS,
                                   flatten_weather)
-    air_present = weather_present = None
     if dates is not None:
         air = air.where(F.col("ds").isin(list(dates)))
         weather = weather.where(F.col("ds").isin(list(dates)))
-        air_present = [r["ds"] for r in air_raw.select("ds").distinct().collect()]
-        weather_present = [r["ds"] for r in weather_raw.select("ds").distinct().collect()]
-    replace_dates(air, lake.formatted_air, ds, dates, air_present)
-    replace_dates(weather, lake.formatted_weather, ds, dates, weather_present)
+    replace_dates(air, lake.formatted_air, ds, dates)
+    replace_dates(weather, lake.formatted_weather, ds, dates)
     out = scan_layer(spark, lake.formatted_air, FORMATTED_AIR, ds)
     return out if dates is None else out.where(F.col("ds").isin(list(dates)))
 
@@ -222,18 +207,16 @@ def combine_and_predict(spark: SparkSession, lake: Lake, ds=None, dates=None,
         scored, model = forest_by_group(rows)
         parts.append(scored.select(*COMBINED_COLUMNS))
         if save_models:
-            replace_dates(model, lake.models, ds, dates or [r["ds"] for r in counts], fit_dates)
+            replace_dates(model, lake.models, ds, dates or [r["ds"] for r in counts])
     elif save_models:
-        for d in [ds] if ds is not None else dates or fallback_dates:
-            if fs.exists(spark, partition_path(lake.models, d)):
-                write_date(spark.createDataFrame([], MODEL_SCHEMA), lake.models, d)
+        replace_dates(spark.createDataFrame([], MODEL_SCHEMA), lake.models, ds, dates or fallback_dates)
     if fallback_dates:
         fb = fallback_prediction(joined.where(F.col("ds").isin(fallback_dates)))
         parts.append(fb.select(*COMBINED_COLUMNS))
     out = parts[0] if parts else spark.createDataFrame([], COMBINED)
     for p in parts[1:]:
         out = out.unionByName(p)
-    replace_dates(out, lake.combined, ds, dates, [r["ds"] for r in counts])
+    replace_dates(out, lake.combined, ds, dates)
     fs.delete(spark, joined_path)
     result = scan_layer(spark, lake.combined, COMBINED, ds).select(*COMBINED_COLUMNS)
     return result if dates is None else result.where(F.col("ds").isin(list(dates)))
@@ -401,28 +384,29 @@ def _dated_folders(spark: SparkSession, dataset: str) -> list[str]:
             if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
 
 
-def _folder_date():
-    return F.regexp_extract("_metadata.file_path", _DATED_FILE, 1).cast("date").alias("ds")
+def _folder_date(path):
+    return F.regexp_extract(path, _DATED_FILE, 1).cast("date").alias("ds")
 
 
 def adopt_lake(spark: SparkSession, lake: Lake, raw: dict[str, str], combined: str) -> DataFrame:
     """Take over the dates of a lake that keeps them in folders named by the date alone.
 
-    ``raw`` names the folder of each feed, whose dates hold files with one JSON array of payloads;
-    ``combined`` holds scored rows as Parquet. Payloads land with all their fields and can be formatted like
+    ``raw`` names the folder of each feed, whose dates hold files with one JSON array of payloads, which may be
+    large; ``combined`` holds scored rows as Parquet. Payloads land with all their fields and can be formatted like
     those fetched here. The old lake is only read. Returns the readings of the payloads taken over.
     """
     pin_utc(spark)
     for feed, dataset in raw.items():
         if folders := _dated_folders(spark, dataset):
-            files = spark.read.text(folders, wholetext=True).select(_folder_date(), F.from_json("value", "array<variant>").alias("v"))
-            payloads = files.select("ds", F.explode("v").alias("v")).select(
+            # In an array, since only there the reader takes the bare word NaN for a number.
+            element = F.from_json(F.concat(F.lit("["), "element", F.lit("]")), "array<variant>")[0]
+            payloads = read_json_arrays(spark, folders).select(
                 F.lit(None).cast("bigint").alias("fetch_id"), F.lit(None).cast("timestamp").alias("fetched_at"),
-                F.to_json("v").alias("payload"), "ds")
-            write_dates(payloads, f"{lake.raw}/feed={feed}")
+                F.to_json(element).alias("payload"), F.lit(feed).alias("feed"), _folder_date("file"))
+            versions.replace(payloads, lake.raw, ["feed", "ds"])
     if folders := _dated_folders(spark, combined):
         body = T.StructType([f for f in COMBINED.fields if f.name != "ds"])
-        write_dates(spark.read.schema(body).parquet(*folders).select(_folder_date(), *body.names), lake.combined)
+        write_dates(spark.read.schema(body).parquet(*folders).select(_folder_date("_metadata.file_path"), *body.names), lake.combined)
     air, weather = (raw_as_table(spark, lake, feed) for feed in ("air_quality", "weather"))
     place = ["ds", "city_name", "latitude", "longitude"]
     return air.select(

@@ -1,9 +1,9 @@
 """The date-partitioned lake: dataset addresses, partition scans and date-exact writes.
 
-Every dataset lives under ``<root>/<layer>/<name>/ds=<yyyy-MM-dd>/``. Reads
-filter on ``ds`` so Spark prunes to the requested date's folders; writes
-replace exactly the dates they carry (or one named date, even with no rows)
-and leave every other date untouched.
+Every dataset lives under ``<root>/<layer>/<name>`` as a versioned table with one
+partition a date. Reads list only the requested date's folder; writes replace exactly
+the dates they carry (or one named date, even with no rows), leave every other
+date untouched, and take effect all at once or not at all.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.sources import fs
+from aerolake.sources import versions
 
 
 @dataclass(frozen=True)
@@ -77,33 +77,22 @@ def with_ds(schema: T.StructType) -> T.StructType:
 def scan_layer(spark: SparkSession, dataset: str, schema: T.StructType, ds=None) -> DataFrame:
     """Read a dated dataset with its declared schema, optionally one date only.
 
-    The ``ds`` filter is a partition filter: only that date's folder is listed
-    and read. A missing dataset or date gives an empty frame of the schema.
+    Only the folders of that date are listed and read. A missing dataset or date gives an empty frame of the schema.
     """
-    full = with_ds(schema)
-    if not fs.exists(spark, dataset):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(dataset)
-    if ds is not None:
-        df = df.where(F.col("ds") == F.lit(ds_text(ds)).cast("date"))
-    return df.select(*[f.name for f in full.fields])
+    if ds is None:
+        return versions.read(spark, dataset, with_ds(schema))
+    rows = versions.read(spark, dataset, with_ds(schema), lambda partition: partition == f"ds={ds_text(ds)}")
+    return rows.where(F.col("ds") == F.lit(ds_text(ds)).cast("date"))
 
 
-def write_dates(df: DataFrame, dataset: str) -> None:
-    """Write rows under ``ds=`` folders, replacing exactly the dates present in ``df``.
+def write_dates(df: DataFrame, dataset: str, dates=()) -> None:
+    """Replace exactly the dates present in ``df``; those of ``dates`` that it lacks are left without rows.
 
-    Dynamic partition overwrite keeps every date not in ``df``. Rows are
-    gathered by ``ds`` for few files, and a date with many rows is spread over several tasks.
+    All of them change at once, when everything is written; until then readers find the old rows.
     """
-    (df.hint("rebalance", "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ds").parquet(dataset))
+    versions.replace(df, dataset, ["ds"], [f"ds={ds_text(d)}" for d in dates])
 
 
 def write_date(df: DataFrame, dataset: str, ds) -> None:
-    """Replace one date with the rows of ``df`` (its ``ds`` column is dropped).
-
-    Writing no rows leaves that date empty: the date's folder is overwritten
-    directly, which dynamic overwrite alone would skip.
-    """
-    body = df.drop("ds") if "ds" in df.columns else df
-    body.write.mode("overwrite").parquet(partition_path(dataset, ds))
+    """Replace one date with the rows of ``df``, all of which get that date; no rows leave it empty."""
+    write_dates(df.withColumn("ds", F.lit(ds_text(ds)).cast("date")), dataset, [ds])

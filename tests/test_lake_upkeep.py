@@ -32,7 +32,7 @@ def test_ingest_day_lands_good_answers_and_keeps_failures(spark, tmp_path):
     found = daily.ingest_day(spark, lake, places, feeds, DAY, answer).collect()
     assert {(r.loc_id, r.feed): (r.status, r.landed) for r in found} == {
         (i, feed): state for feed in ("air_quality", "weather") for i, state in ((1, (200, True)), (2, (500, False)), (3, (None, False)))}
-    assert spark.read.parquet(lake.failures).count() == 4
+    assert daily.read_failures(spark, lake).count() == 4
     raw = daily.read_raw(spark, lake, "air_quality", DAY).collect()
     assert [json.loads(r.payload)["more"] for r in raw] == [[1]]
     assert [r["city_name"] for r in flatten_air_quality(daily.raw_as_table(spark, lake, "air_quality", DAY)).collect()] == ["Lima"]

@@ -77,7 +77,7 @@ def test_one_large_date_is_written_by_several_tasks(spark, tmp_path):
         write_dates(spark.range(300_000).select(F.lit(D).alias("ds"), F.xxhash64("id").alias("x")), str(tmp_path / "t"))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(list((tmp_path / "t" / f"ds={D}").glob("*.parquet"))) > 1
+    assert len(list((tmp_path / "t").glob(f"version=*/ds={D}/*.parquet"))) > 1
 
 
 def test_forest_takes_very_large_labels(spark):
@@ -126,4 +126,4 @@ def test_fetched_responses_land(spark, tmp_path):
     assert {r.loc_id: r.status for r in log.collect()} == {1: 200, 2: 500, 3: None}
     lake = Lake(str(tmp_path / "lake"))
     assert daily.land_raw_feeds(spark, lake, log).count() == 1
-    assert spark.read.parquet(lake.failures).count() == 2
+    assert daily.read_failures(spark, lake).count() == 2
