@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +43,9 @@ def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's ids as packed files and read them back: place, length and checksum of each."""
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in ids], pa.int64())
-
     folder = scratch_path(spark, "token-files")
     token_files.write(_table(spark, root, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_ID)
-    return token_files.read(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return token_files.checksums(spark, folder).withColumnsRenamed({"n_ids": "n_tokens", "crc32": "ids_crc32"})
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ side by side as arrays, not id by id.
 from __future__ import annotations
 
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -149,22 +150,45 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     ordered.mapInArrow(lambda batches: _blocks(batches, tokenizer, end_id), _BLOCK).write.parquet(folder)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block, one block at a time."""
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """Each block's document ids, the ids before each document, where documents begin and end, and the token ids."""
     for batch in batches:
         for first, doc_ids, ends, offsets, words in zip(*batch.columns, strict=True):
             cuts = np.concatenate([[0], ends.values.to_numpy()])
-            ids = unpack(offsets.values.to_numpy(), words.as_py(), cuts[-1]).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": doc_ids.values, "start": pa.array(cuts[:-1] + first.as_py(), pa.int64()),
-                "ids": pa.ListArray.from_arrays(cuts.astype(np.int32), ids)})
+            ids = unpack(offsets.values.to_numpy(), words.as_py(), cuts[-1])
+            yield doc_ids.values, pa.array(cuts[:-1] + first.as_py(), pa.int64()), cuts, ids
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
-    """`(doc_id, start, ids)` of each document in a folder: `start` counts the ids of all documents before it."""
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, starts, cuts, ids in _decoded(batches):
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": doc_ids, "start": starts, "ids": pa.ListArray.from_arrays(cuts.astype(np.int32), ids.astype(np.int32))})
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, starts, cuts, ids in _decoded(batches):
+        content = memoryview(ids.astype("<u4")).cast("B")
+        sums = [zlib.crc32(content[4 * a:4 * b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": doc_ids, "start": starts, "n_ids": pa.array(np.diff(cuts), pa.int64()), "crc32": pa.array(sums, pa.int64())})
+
+
+def _placed(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of a folder, each with the number of ids in all blocks before it."""
     blocks = spark.read.schema(_BLOCK).parquet(folder)
     sizes = blocks.groupBy("part").agg(F.sum(F.element_at("ends", -1)).alias("ids"))
     starts = running_totals(sizes, [], "part", ["ids"], 4096).select("part", F.col("before_ids").alias("earlier"))
-    placed = blocks.join(small_side(starts), "part")
-    return placed.select(F.col("before") + F.col("earlier"), "doc_ids", "ends", "offsets", "words") \
-        .mapInArrow(_documents, "doc_id bigint, start bigint, ids array<int>")
+    return blocks.join(small_side(starts), "part").select(F.col("before") + F.col("earlier"), "doc_ids", "ends", "offsets", "words")
+
+
+def read(spark: SparkSession, folder: str) -> DataFrame:
+    """`(doc_id, start, ids)` of each document in a folder: `start` counts the ids of all documents before it."""
+    return _placed(spark, folder).mapInArrow(_documents, "doc_id bigint, start bigint, ids array<int>")
+
+
+def checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """`(doc_id, start, n_ids, crc32)` of each document in a folder, to compare copies without moving their ids.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    """
+    return _placed(spark, folder).mapInArrow(_checksums, "doc_id bigint, start bigint, n_ids bigint, crc32 bigint")

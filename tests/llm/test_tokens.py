@@ -68,7 +68,9 @@ def test_token_files(spark, tmp_path):
         assert (found[doc_id].start, found[doc_id].ids) == (start, ids)
         start += len(ids)
     assert len(found) == len(rows)
-    assert zlib.crc32(b"") == 0
+    for r in token_files.checksums(spark, folder).collect():
+        ids = found[r.doc_id].ids
+        assert (r.start, r.n_ids, r.crc32) == (found[r.doc_id].start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
 
 
 def test_token_files_of_an_empty_table(spark, tmp_path):
