@@ -1,5 +1,6 @@
 """The daily jobs on the hand-made day and its variations."""
 
+import datetime as dt
 import json
 import math
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from aerolake.operators.combine import complete_cases, join_feeds, trainable_count
 from aerolake.operators.flatten import (flatten_air_quality, flatten_passthrough,
                                         flatten_weather)
-from aerolake.operators.publish import conform_to_mapping, index_documents, to_document
+from aerolake.operators.publish import conform_to_mapping, export_documents, index_documents, to_document
 from aerolake.plans import daily
-from aerolake.schemas import AIR_RAW, COMBINED_COLUMNS, FORMATTED_AIR, WEATHER_RAW
+from aerolake.schemas import AIR_RAW, COMBINED, COMBINED_COLUMNS, FORMATTED_AIR, WEATHER_RAW
 from aerolake.sources.lake import Lake, scan_layer, write_date, write_dates
 from aerolake.sources.search_index import FolderSearchIndex
 
@@ -157,3 +158,37 @@ def test_doc_ids_ignore_prediction(spark, hand_day, tmp_path):
     docs = index_documents(a.unionByName(b))
     assert docs.count() == 4
     assert math.isclose(docs.count(), joined.count())
+
+
+def _scored(city, latitude=1.0, temperature=5.0, prediction=9.0):
+    """One combined row, made up for the tests."""
+    return DAY, city, latitude, 2.0, 3.0, None, dt.datetime(2026, 5, 12), temperature, 6.0, "2026-05-12T00:00", prediction
+
+
+def test_distinct_documents_shuffle_rows_and_not_texts(spark, tmp_path):
+    rows = [_scored("Lima"), _scored("Lima", prediction=8.0), _scored("Oslo", temperature=0.0), _scored("Oslo", temperature=-0.0),
+            _scored("Rome", latitude=float("nan")), _scored("Rome", latitude=None)]
+    spark.createDataFrame(rows, COMBINED).write.parquet(str(tmp_path / "rows"))
+    docs = index_documents(spark.read.schema(COMBINED).parquet(str(tmp_path / "rows")))
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange hashpartitioning(ds") == 1
+    assert sorted((json.loads(r.document)["city_name"], str(json.loads(r.document)["temperature"])) for r in docs.collect()) == [
+        ("Lima", "5.0"), ("Oslo", "-0.0"), ("Oslo", "0.0"), ("Rome", "5.0")]
+
+
+def test_index_counts_each_document_once(spark, tmp_path):
+    lake, index = Lake(str(tmp_path / "lake")), FolderSearchIndex(str(tmp_path / "index"))
+    daily.replace_dates(spark.createDataFrame([_scored("Lima"), _scored("Oslo"), _scored("Rome", latitude=float("nan"))], COMBINED), lake.combined, DAY)
+    for _ in range(2):
+        daily.index_day(spark, lake, index)
+    assert [tuple(r) for r in index.counts(spark).collect()] == [(DAY, 3)]
+    lima = index.read(spark).where("document like '%Lima%'").select("doc_id", F.col("ds").cast("string"), F.lit(None).cast("string").alias("document"))
+    index.load(lima)
+    assert [tuple(r) for r in index.counts(spark).collect()] == [(DAY, 2)]
+    assert {r.doc_id for r in index.ids(spark).collect()} == {r.doc_id for r in index.read(spark).collect()}
+
+
+def test_export_writes_one_line_per_document(spark, tmp_path):
+    export_documents(spark.createDataFrame([_scored("Lima"), _scored("Lima", prediction=8.0), _scored("Oslo")], COMBINED), str(tmp_path / "out"))
+    lines = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert sorted((x["city_name"], x["prediction"], len(x["_id"])) for x in lines) == [("Lima", 8.0, 64), ("Oslo", 9.0, 64)]
