@@ -48,6 +48,9 @@ SEED = 20260512
 NODE_SPAN = 1 << (MAX_DEPTH + 1)
 # Labels and their squares are summed as exact decimals, with room for any realistic total.
 SUM_TYPE = T.DecimalType(38, 10)
+FRACTION = 10 ** 10
+#: Labels below this are summed as whole numbers without running out of 64 bits.
+USUAL_LABEL = 1e4
 NODES = T.StructType([
     T.StructField("tree", T.IntegerType()), T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
     T.StructField("threshold", T.DoubleType()), T.StructField("value", T.DoubleType()), T.StructField("gain", T.DoubleType())])
@@ -86,9 +89,10 @@ def _keys(keys) -> list[str]:
 def _prepare(data: DataFrame, keys, label: str, features, seed: int) -> DataFrame:
     """Rows with the group key, label, feature array, bootstrap counts per tree."""
     row_hash = F.xxhash64(*[F.col(c) for c in data.columns])
-    weights = F.array(*[_poisson(_unit(F.xxhash64(F.lit(seed), F.lit(t), F.col("_rh"))))
-                        for t in range(TREES)])
-    return (data.withColumn("_rh", row_hash)
+    # Columns of their own, so that no draw is computed again for each count that it is compared with.
+    draws = {f"_u{t}": _unit(F.xxhash64(F.lit(seed), F.lit(t), F.col("_rh"))) for t in range(TREES)}
+    weights = F.array(*[_poisson(F.col(u)) for u in draws])
+    return (data.withColumn("_rh", row_hash).withColumns(draws)
             .select(*keys, F.col(label).cast("double").alias("_y"),
                     F.array(*[F.col(f).cast("double") for f in features]).alias("_x"),
                     weights.alias("_w")))
@@ -142,13 +146,35 @@ def _match(left: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _cells(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bootstrap-weighted label sums per group and cell of bins, one of each tree: the only pass over the rows."""
-    def total(value: Column) -> Column:
-        return F.array(*[F.sum((F.element_at("_w", t + 1) * value).cast(SUM_TYPE)).cast("double") for t in range(TREES)])
+    """Bootstrap-weighted label sums per group and cell of bins, one of each tree: the only pass over the rows.
 
-    weights = F.array(*[F.sum(F.element_at("_w", t + 1).cast("long")).cast("double") for t in range(TREES)])
-    return rows.groupBy(*keys, "_bins").agg(
-        weights.alias("_sw"), total(F.col("_y")).alias("_swy"), total(F.col("_y") * F.col("_y")).alias("_swyy"))
+    Sums are exact. Those of usual labels are kept as whole numbers, units apart from fractions, which is many times
+    faster than decimals; only labels too large for that are summed as decimals.
+    """
+    usual = F.abs("_y") < USUAL_LABEL
+    square = F.col("_y") * F.col("_y")
+    parts = {"_a": F.floor("_y"), "_b": _fraction(F.col("_y")), "_c": F.floor(square), "_d": _fraction(square)}
+    weight = [F.element_at("_w", t + 1) for t in range(TREES)]
+
+    def whole(name: str) -> list[Column]:
+        return [F.sum(w * F.col(name)).cast(SUM_TYPE) for w in weight]
+
+    def joined(units: str, fractions: str) -> Column:
+        return F.array(*[(u + f / F.lit(FRACTION).cast("decimal(11,0)")).cast(SUM_TYPE) for u, f in zip(whole(units), whole(fractions))])
+
+    def exact(value: Column) -> Column:
+        return F.array(*[F.sum((w * value).cast(SUM_TYPE)) for w in weight])
+
+    weights = F.array(*[F.sum(w.cast("long")) for w in weight]).alias("_sw")
+    sums = rows.where(usual).withColumns(parts).groupBy(*keys, "_bins").agg(
+        weights, joined("_a", "_b").alias("_swy"), joined("_c", "_d").alias("_swyy")).unionByName(
+        rows.where(~usual).groupBy(*keys, "_bins").agg(weights, exact(F.col("_y")).alias("_swy"), exact(square).alias("_swyy")))
+    return sums.groupBy(*keys, "_bins").agg(*[
+        F.array(*[F.sum(F.element_at(c, t + 1)).cast("double") for t in range(TREES)]).alias(c) for c in ("_sw", "_swy", "_swyy")])
+
+
+def _fraction(value: Column) -> Column:
+    return F.round((value - F.floor(value)) * FRACTION).cast("long")
 
 
 def _tree(bins: np.ndarray, sums: np.ndarray, feature: np.ndarray, edges: list[list[float]], max_depth: int):

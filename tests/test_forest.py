@@ -82,3 +82,12 @@ def test_feature_importance_finds_the_stronger_feature(spark, planted):
     for shares in by_day.values():
         assert abs(sum(shares.values()) - 1.0) < 1e-9
         assert shares["windspeed"] > shares["temperature"]
+
+
+def test_label_sums_are_exact_for_small_and_huge_labels(spark):
+    labels = [0.1] * 10 + [-2.35, 12.3, 1e13]
+    rows = spark.createDataFrame([(1, [0], y, [2] * forest.TREES) for y in labels], "ds int, _bins array<int>, _y double, _w array<int>")
+    cell = forest._cells(rows, ["ds"]).first()
+    assert cell["_sw"][0] == 26 and cell["_swy"][0] == 2 * (1e13 + 10.95)
+    small = forest._cells(rows.where("_y < 1e4"), ["ds"]).first()
+    assert (small["_swy"][9], small["_swyy"][9]) == (21.9, 313.825)
