@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.timeparse import (parse_reading_time, utc_day, utc_hour_of_day)
 from aerolake.functions.values import all_usable, exact_mean, exact_sum, usable, usable_or_null
-from aerolake.operators.flatten import flatten_air_quality, flatten_weather, normalize_utc
+from aerolake.operators.flatten import distinct_payloads, flatten_air_quality, flatten_weather, normalize_utc
 
 TOP_CITIES = 10
 PERCENTILE_ACCURACY = 1000  # rank error 1/1000, well inside the promised 0.01
@@ -23,7 +23,7 @@ PERCENTILE_ACCURACY = 1000  # rank error 1/1000, well inside the promised 0.01
 
 def distinct_readings(air_raw: DataFrame) -> DataFrame:
     """Formatted air readings of distinct raw rows."""
-    return flatten_air_quality(air_raw.dropDuplicates())
+    return flatten_air_quality(distinct_payloads(air_raw))
 
 
 def pollution_by_city(air_raw: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def distinct_points_approx(air_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def daily_city_weather(weather_raw: DataFrame) -> DataFrame:
     """Per exact city and UTC reading day: snapshots and mean weather."""
-    w = weather_raw.dropDuplicates().select(
+    w = distinct_payloads(weather_raw).select(
         "city_name", parse_reading_time(F.col("current_weather.time")).alias("_t"),
         F.col("current_weather.temperature").alias("temperature"),
         F.col("current_weather.windspeed").alias("windspeed"),
@@ -207,7 +207,7 @@ def city_day_features(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_air"),
         exact_mean("value").alias("pm25_mean"),
         exact_mean("pm10").alias("pm10_mean"))
-    w = normalize_utc(flatten_weather(weather_raw.dropDuplicates()))
+    w = normalize_utc(flatten_weather(distinct_payloads(weather_raw)))
     w = w.where(F.col("weather_time_utc").isNotNull())
     w = w.groupBy("city_name", utc_day("weather_time_utc").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("n_weather"),

@@ -2,6 +2,7 @@
 
 import re
 
+from aerolake.operators import quality, reports
 from aerolake.operators.flatten import flatten_air_quality
 from aerolake.operators.reports import top_polluted_cities_daily
 from aerolake.plans import jobs
@@ -49,3 +50,10 @@ def test_fetch_log_reports_shuffle_no_bodies(spark, sf001):
         below = plan[plan.rindex("Exchange"):]
         above = plan[:plan.rindex("Exchange")]
         assert re.search(r"\bbody#", below) and not re.search(r"\bbody#", above)
+
+
+def test_repeats_are_dropped_after_rows_are_brought_together(spark, hand_day):
+    air, weather = hand_day
+    for report in (reports.pollution_by_city(air), quality.late_arrivals(air, weather)):
+        plan = _plan(report)
+        assert "Exchange" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
