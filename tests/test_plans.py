@@ -2,11 +2,13 @@
 
 import re
 
-from aerolake.operators import quality, reports
+from pyspark.sql import functions as F
+
+from aerolake.operators import publish, quality, reports
 from aerolake.operators.flatten import flatten_air_quality
 from aerolake.operators.reports import top_polluted_cities_daily
 from aerolake.plans import jobs
-from aerolake.schemas import AIR_RAW, FORMATTED_AIR
+from aerolake.schemas import AIR_RAW, COMBINED, FORMATTED_AIR
 from aerolake.sources import tables
 from aerolake.sources.lake import scan_layer, write_dates
 
@@ -57,3 +59,12 @@ def test_repeats_are_dropped_after_rows_are_brought_together(spark, hand_day):
     for report in (reports.pollution_by_city(air), quality.late_arrivals(air, weather)):
         plan = _plan(report)
         assert "Exchange" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_exported_documents_are_shuffled_once(spark):
+    rows = spark.range(200).select(
+        F.lit("2026-05-12").cast("date").alias("ds"), F.concat(F.lit("City "), "id").alias("city_name"), *[
+            F.lit(None).cast(f.dataType).alias(f.name) for f in COMBINED.fields[2:]])
+    lines = publish.document_lines(rows.unionByName(rows))
+    assert _plan(lines).count("Exchange") == 1
+    assert lines.count() == 200
