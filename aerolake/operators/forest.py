@@ -27,6 +27,7 @@ So the same rows give the same forest in any partitioning or row order.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -51,6 +52,8 @@ SUM_TYPE = T.DecimalType(38, 10)
 FRACTION = 10 ** 10
 #: Labels below this are summed as whole numbers without running out of 64 bits.
 USUAL_LABEL = 1e4
+#: Rows whose labels are summed at once.
+ROWS_AT_ONCE = 1 << 16
 NODES = T.StructType([
     T.StructField("tree", T.IntegerType()), T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
     T.StructField("threshold", T.DoubleType()), T.StructField("value", T.DoubleType()), T.StructField("gain", T.DoubleType())])
@@ -86,16 +89,11 @@ def _keys(keys) -> list[str]:
     return list(keys)
 
 
-def _prepare(data: DataFrame, keys, label: str, features, seed: int) -> DataFrame:
-    """Rows with the group key, label, feature array, bootstrap counts per tree."""
-    row_hash = F.xxhash64(*[F.col(c) for c in data.columns])
-    # Columns of their own, so that no draw is computed again for each count that it is compared with.
-    draws = {f"_u{t}": _unit(F.xxhash64(F.lit(seed), F.lit(t), F.col("_rh"))) for t in range(TREES)}
-    weights = F.array(*[_poisson(F.col(u)) for u in draws])
-    return (data.withColumn("_rh", row_hash).withColumns(draws)
-            .select(*keys, F.col(label).cast("double").alias("_y"),
-                    F.array(*[F.col(f).cast("double") for f in features]).alias("_x"),
-                    weights.alias("_w")))
+def _prepare(data: DataFrame, keys, label: str, features) -> DataFrame:
+    """Rows with the group key, label, feature array and the hash that their bootstrap counts are drawn from."""
+    return data.select(*keys, F.col(label).cast("double").alias("_y"),
+                       F.array(*[F.col(f).cast("double") for f in features]).alias("_x"),
+                       F.xxhash64(*[F.col(c) for c in data.columns]).alias("_rh"))
 
 
 def _bin_edges(prepared: DataFrame, keys, n_features: int) -> DataFrame:
@@ -134,8 +132,19 @@ def _bin_edges(prepared: DataFrame, keys, n_features: int) -> DataFrame:
                     lambda s: s["_t"]).alias("_edges"))
 
 
-def _less(x: Column):
-    return lambda cut: cut < x
+def _binned(rows: DataFrame, cuts: Column, values: dict[str, Column]) -> DataFrame:
+    """Add per name how many cuts of its feature lie below its value; `cuts` has an ascending list for each.
+
+    The range is halved five times, each time in columns of their own, which Spark compiles, unlike a lambda.
+    """
+    own = {name: f"{name}_cuts" for name in values}
+    rows = rows.withColumns({own[name]: F.element_at(cuts, i + 1) for i, name in enumerate(values)} | {name: F.lit(0) for name in values})
+    step = MAX_BINS // 2
+    while step:
+        rows = rows.withColumns({name: F.col(name) + F.when(F.get(F.col(own[name]), F.col(name) + (step - 1)) < x, step).otherwise(0)
+                                 for name, x in values.items()})
+        step //= 2
+    return rows.drop(*own.values())
 
 
 def _match(left: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -145,36 +154,73 @@ def _match(left: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(named, reduce(Column.__and__, same, F.lit(True)), "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
-def _cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _summed(rows: pa.Table, keys: list[str], hashed: bool) -> pa.Table:
+    """Per group and cell of bins: bootstrap weights and weighted labels of each tree, as whole numbers.
+
+    Labels and their squares are split into units (`a`, `c`) and fractions (`b`, `d`).
+    """
+    def flat(name: str) -> np.ndarray:
+        return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    weights, bins, label = flat("_w").T, flat("_bins"), rows["_y"].to_numpy()
+    if hashed:
+        weights = np.searchsorted(_poisson_cdf(), (weights & ((1 << 53) - 1)) / float(1 << 53), "right")
+    parts = {"w": np.int64(1)}
+    for (units, fractions), value in zip(("ab", "cd"), (label, label * label)):
+        whole = np.floor(value)
+        parts |= {units: whole.astype(np.int64), fractions: np.floor((value - whole) * FRACTION + 0.5).astype(np.int64)}
+    sums = {f"{part}{t}": pa.array((weight * value).astype(np.int64)) for t, weight in enumerate(weights) for part, value in parts.items()}
+    places = MAX_BINS ** np.arange(bins.shape[1])
+    by = [*keys, "_cell"]
+    found = pa.table({**{k: rows[k] for k in keys}, "_cell": bins @ places, **sums}).group_by(by, use_threads=False).aggregate(
+        [(name, "sum") for name in sums])
+    cells = found["_cell"].to_numpy()[:, None] // places % MAX_BINS
+    return pa.table({**{k: found[k] for k in keys}, "_bins": pa.array(cells.astype(np.int32).tolist(), pa.list_(pa.int32())),
+                     **{name: found[f"{name}_sum"] for name in sums}})
+
+
+def _cells(rows: DataFrame, keys: list[str], hashed: bool = False) -> DataFrame:
     """Bootstrap-weighted label sums per group and cell of bins, one of each tree: the only pass over the rows.
 
-    Sums are exact. Those of usual labels are kept as whole numbers, units apart from fractions, which is many times
-    faster than decimals; only labels too large for that are summed as decimals.
+    `_w` has a row's count in each tree or, if `hashed`, the hashes that these are drawn from. Sums are exact. Those of
+    usual labels are kept as whole numbers, units apart from fractions, and are summed up as arrays within
+    each task; only labels too large for that are summed as decimals.
     """
     usual = F.abs("_y") < USUAL_LABEL
-    square = F.col("_y") * F.col("_y")
-    parts = {"_a": F.floor("_y"), "_b": _fraction(F.col("_y")), "_c": F.floor(square), "_d": _fraction(square)}
-    weight = [F.element_at("_w", t + 1) for t in range(TREES)]
 
-    def whole(name: str) -> list[Column]:
-        return [F.sum(w * F.col(name)).cast(SUM_TYPE) for w in weight]
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= ROWS_AT_ONCE:
+                yield from _summed(pa.Table.from_batches(held), keys, hashed).to_batches()
+                held = []
+        if sum(map(len, held)):
+            yield from _summed(pa.Table.from_batches(held), keys, hashed).to_batches()
+
+    def each(value: Callable[[int], Column]) -> Column:
+        return F.array(*[value(t) for t in range(TREES)])
 
     def joined(units: str, fractions: str) -> Column:
-        return F.array(*[(u + f / F.lit(FRACTION).cast("decimal(11,0)")).cast(SUM_TYPE) for u, f in zip(whole(units), whole(fractions))])
+        return each(lambda t: (F.sum(f"{units}{t}").cast(SUM_TYPE) + F.sum(f"{fractions}{t}").cast(SUM_TYPE)
+                               / F.lit(FRACTION).cast("decimal(11,0)")).cast(SUM_TYPE))
 
     def exact(value: Column) -> Column:
-        return F.array(*[F.sum((w * value).cast(SUM_TYPE)) for w in weight])
-
-    weights = F.array(*[F.sum(w.cast("long")) for w in weight]).alias("_sw")
-    sums = rows.where(usual).withColumns(parts).groupBy(*keys, "_bins").agg(
-        weights, joined("_a", "_b").alias("_swy"), joined("_c", "_d").alias("_swyy")).unionByName(
-        rows.where(~usual).groupBy(*keys, "_bins").agg(weights, exact(F.col("_y")).alias("_swy"), exact(square).alias("_swyy")))
-    return sums.groupBy(*keys, "_bins").agg(*[
-        F.array(*[F.sum(F.element_at(c, t + 1)).cast("double") for t in range(TREES)]).alias(c) for c in ("_sw", "_swy", "_swyy")])
-
-
-def _fraction(value: Column) -> Column:
-    return F.round((value - F.floor(value)) * FRACTION).cast("long")
+        return each(lambda t: F.sum((F.element_at("_w", t + 1) * value).cast(SUM_TYPE)))
+
+    rows = rows.select(*keys, "_bins", "_y", "_w")
+    whole = T.StructType([*[rows.schema[name] for name in (*keys, "_bins")],
+                          *[T.StructField(f"{part}{t}", T.LongType()) for t in range(TREES) for part in "wabcd"]])
+    sums = rows.where(usual).mapInArrow(add_up, whole).groupBy(*keys, "_bins").agg(
+        each(lambda t: F.sum(f"w{t}")).alias("_sw"), joined("a", "b").alias("_swy"), joined("c", "d").alias("_swyy"))
+    large = rows.where(~usual)
+    if hashed:
+        large = large.withColumn("_w", F.transform("_w", lambda h: _poisson(_unit(h))))
+    large = large.groupBy(*keys, "_bins").agg(
+        each(lambda t: F.sum(F.element_at("_w", t + 1).cast("long"))).alias("_sw"),
+        exact(F.col("_y")).alias("_swy"), exact(F.col("_y") * F.col("_y")).alias("_swyy"))
+    return sums.unionByName(large).groupBy(*keys, "_bins").agg(*[
+        each(lambda t: F.sum(F.element_at(name, t + 1)).cast("double")).alias(name) for name in ("_sw", "_swy", "_swyy")])
 
 
 def _tree(bins: np.ndarray, sums: np.ndarray, feature: np.ndarray, edges: list[list[float]], max_depth: int):
@@ -241,15 +287,15 @@ def fit_forests(data: DataFrame, keys, label: str, features,
     """
     keys, features = _keys(keys), list(features)
     folder = scratch_path(data.sparkSession, "forest")
-    prepared = _materialise(_prepare(data, keys, label, features, seed), folder, "rows")
+    prepared = _materialise(_prepare(data, keys, label, features), folder, "rows")
     number = F.sequence(F.lit(0), F.lit(TREES * NODE_SPAN - 1))
     tried = F.transform(number, lambda i: F.pmod(F.xxhash64(
         F.lit(seed), *keys, F.floor(i / NODE_SPAN).cast("int"), (i % NODE_SPAN).cast("int")), F.lit(len(features))).cast("int"))
     edges = _materialise(_bin_edges(prepared, keys, len(features)).withColumn("_tried", tried), folder, "edges")
-    bins = F.transform(F.sequence(F.lit(0), F.lit(len(features) - 1)), lambda i: F.size(
-        F.filter(F.element_at(F.col("_edges"), i + 1),
-                 lambda t: t < F.element_at(F.col("_x"), i + 1))))
-    cells = _cells(_match(prepared, edges.drop("_tried"), keys).withColumn("_bins", bins), keys)
+    bins = {f"_b{i}": F.element_at("_x", i + 1) for i in range(len(features))}
+    binned = _binned(_match(prepared, edges.drop("_tried"), keys), F.col("_edges"), bins)
+    draws = F.array(*[F.xxhash64(F.lit(seed), F.lit(t), F.col("_rh")) for t in range(TREES)])
+    cells = _cells(binned.select(*keys, "_y", F.array(*bins).alias("_bins"), draws.alias("_w")), keys, hashed=True)
 
     def grow(cells: pa.Table, edges: pa.Table) -> pa.Table:
         held = sorted(zip(*(cells[name].to_pylist() for name in ("_bins", "_sw", "_swy", "_swyy"))))
@@ -298,11 +344,12 @@ def predict_forests(data: DataFrame, model: DataFrame, keys, features,
     schema = T.StructType([*[model.schema[k] for k in keys], *TABULATED.fields])
     arrow = to_arrow_schema(schema)
     table = model.withColumn("_all", F.lit(0)).groupBy(*(keys or ["_all"])).applyInArrow(tabulate, schema)
-    below = [F.size(F.filter(F.element_at("_cuts", i + 1), _less(F.col(name).cast("double")))) for i, name in enumerate(features)]
-    cell = reduce(lambda before, i: before * (F.size(F.element_at("_cuts", i + 1)) + 1) + below[i], range(len(features)), F.lit(0))
+    bins = {f"_b{i}": F.col(name).cast("double") for i, name in enumerate(features)}
+    rows = _binned(_match(data, table, keys), F.col("_cuts"), bins)
+    cell = reduce(lambda before, i: before * (F.size(F.element_at("_cuts", i + 1)) + 1) + F.col(f"_b{i}"), range(len(features)), F.lit(0))
     known = reduce(Column.__and__, [F.col(name).isNotNull() for name in features])
     value = F.when(known & F.col("_values").isNotNull(), F.element_at("_values", cell + 1))
-    return _match(data, table, keys).select(*data.columns, value.alias(out))
+    return rows.select(*data.columns, value.alias(out))
 
 
 def feature_importance(model: DataFrame, keys, features) -> DataFrame:

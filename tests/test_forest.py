@@ -91,3 +91,14 @@ def test_label_sums_are_exact_for_small_and_huge_labels(spark):
     assert cell["_sw"][0] == 26 and cell["_swy"][0] == 2 * (1e13 + 10.95)
     small = forest._cells(rows.where("_y < 1e4"), ["ds"]).first()
     assert (small["_swy"][9], small["_swyy"][9]) == (21.9, 313.825)
+
+
+def test_rows_are_binned_by_compiled_columns(spark):
+    rows = spark.createDataFrame([(x,) for x in (-1.0, 0.0, 0.5, 30.0, 31.0, float("inf"), float("nan"))], "x double")
+    cuts = F.array(F.array(*[F.lit(float(i)) for i in range(31)]))
+    binned = forest._binned(rows, cuts, {"_b0": F.col("x")})
+    assert [r["_b0"] for r in binned.collect()] == [0, 0, 1, 30, 31, 31, 31]
+    model = spark.createDataFrame([(0, 1, 0, 0.5, None, 1.0), (0, 2, None, None, 3.0, None), (0, 3, None, None, 7.0, None)], forest.NODES)
+    scored = forest.predict_forests(rows, model, [], ["x"])
+    assert [r["prediction"] for r in scored.collect()] == [3.0, 3.0, 3.0, 7.0, 7.0, 7.0, 7.0]
+    assert "lambda" not in scored._jdf.queryExecution().optimizedPlan().toString()
