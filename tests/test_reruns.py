@@ -71,6 +71,19 @@ def test_backfill_takes_corrections_and_drops_stale_models(spark, tmp_path):
     assert daily.read_models(spark, lake, D).count() == 0
 
 
+def test_backfill_formats_all_dates_in_one_pass(spark, tmp_path, monkeypatch):
+    times = ["2026-05-12T12:00", "2026-05-13T12:00"]
+    days = [dt.date.fromisoformat(t[:10]) for t in times]
+    air = spark.createDataFrame([air_payload("Lima", 1.0, 2.0, t, 3.0, 4.0, d) for t, d in zip(times, days)], AIR_RAW)
+    weather = spark.createDataFrame([weather_payload("Lima", t, 10.0, 5.0, d) for t, d in zip(times, days)], WEATHER_RAW)
+    passes, format_day = [], daily.format_day
+    monkeypatch.setattr(daily, "DATES_PER_STEP", 1)
+    monkeypatch.setattr(daily, "format_day", lambda *args, **named: passes.append(1) or format_day(*args, **named))
+    found = daily.backfill_dates(spark, Lake(str(tmp_path)), air, weather).collect()
+    assert sorted(str(r.ds) for r in found) == ["2026-05-12", "2026-05-13"]
+    assert len(passes) == 1
+
+
 def test_one_large_date_is_written_by_several_tasks(spark, tmp_path):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
