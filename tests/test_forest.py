@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,10 @@ def test_rows_are_binned_by_compiled_columns(spark):
     scored = forest.predict_forests(rows, model, [], ["x"])
     assert [r["prediction"] for r in scored.collect()] == [3.0, 3.0, 3.0, 7.0, 7.0, 7.0, 7.0]
     assert "lambda" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_fit_leaves_only_its_model_on_disk(spark, planted):
+    model = forest.fit_forests(planted, ["ds"], "value", FEATURES)
+    folder = Path(model.inputFiles()[0].removeprefix("file:")).parent.parent
+    assert [path.name for path in folder.iterdir()] == ["model"]
+    assert model.count() > 0
