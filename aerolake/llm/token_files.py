@@ -103,7 +103,8 @@ class WordEncoder:
     def _learn(self, runs: set[str]) -> None:
         """Plain words go through the tokenizer as one text, cut again after the tokens that end words."""
         plain = {run: n for run in runs if run and (n := _words(run))}
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+        joined = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)  # without offsets
+        ids = np.array(joined[0].ids, np.int64)
         cuts, words = np.flatnonzero(self.ends[ids]) + 1, np.cumsum([0, *plain.values()])
         if len(cuts) == words[-1]:
             self.known.add(list(plain), np.diff(np.concatenate([[0], cuts])[words]), ids)
