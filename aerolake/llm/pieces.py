@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,13 @@ def lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *arrays]))
 
 
+def gather(ids: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of chosen pieces in a row, and where each begins and ends; `ends` says the same of all pieces."""
+    lengths = ends[places + 1] - ends[places]
+    found = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.repeat(ends[places] - found[:-1], lengths) + np.arange(found[-1])], found
+
+
 class PieceIds:
     """The ids of the pieces met so far, in one array, and the texts spelled with them."""
 
@@ -43,7 +50,7 @@ class PieceIds:
         """The pieces not known yet; forgets all others first if they are too many."""
         if len(self.places) > self.limit:
             self.__init__(self.limit)
-        return set(chain.from_iterable(split)) - self.places.keys()
+        return set(filterfalse(self.places.__contains__, chain.from_iterable(split)))
 
     def add(self, pieces: list[str], lengths: Iterable[int], ids: Iterable[int]) -> None:
         """Remember new pieces, with how many ids each has and the ids of all in a row."""
@@ -51,12 +58,13 @@ class PieceIds:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.asarray(lengths, np.int64))])
         self.ids = np.concatenate([self.ids, np.asarray(ids, np.int32)])
 
+    def find(self, pieces: Iterable[str], n: int) -> np.ndarray:
+        """The places of n known pieces."""
+        return np.fromiter(map(self.places.__getitem__, pieces), np.int64, n)
+
     def spell(self, split: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text from its pieces."""
         counts = np.cumsum([0, *map(len, split)])
-        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts[-1])
-        lengths = self.ends[place + 1] - self.ends[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.ends[place] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = gather(self.ids, self.ends, self.find(chain.from_iterable(split), counts[-1]))
         cuts = ends[counts]
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

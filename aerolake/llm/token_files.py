@@ -18,19 +18,24 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from aerolake.llm.common import running_totals, small_side
-from aerolake.llm.pieces import PieceIds, by_size, lists
+from aerolake.llm.pieces import PieceIds, by_size, gather, lists
 
 #: Ids in a word by selector, and the bits of each.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 #: Ids that are packed on their own.
 RUN = 256
+#: What may follow a word without a blank; the first stands for nothing.
+MARKS = ["", ".", ","]
+#: Words whose letters have one lower-case form each and can't merge with the next one.
+LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _BLOCK = "part int, block int, before bigint, doc_ids array<bigint>, ends array<int>, offsets array<int>, words binary"
 
 
@@ -44,12 +49,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     full = np.zeros(runs * RUN, np.uint64)
     full[:len(ids)] = ids
     padded[:, :RUN] = full.reshape(runs, RUN)
-    at = np.arange(padded.shape[1])
     choice = np.full(padded.shape, len(COUNTS) - 1)
     for selector in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(padded >> np.uint64(WIDTHS[selector]) > 0, at, len(at))
-        room = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1] - at  # ids up to the next one that is too wide
-        choice[room >= COUNTS[selector]] = selector
+        fits, reach = padded >> np.uint64(WIDTHS[selector]) == 0, 1  # whether the next `reach` ids are all narrow enough
+        while reach < COUNTS[selector]:
+            step = min(reach, COUNTS[selector] - reach)
+            fits[:, :-step] &= fits[:, step:]
+            reach += step
+        choice[fits] = selector
     begins, run, here = np.zeros(padded.shape, bool), np.arange(runs), np.zeros(runs, np.int64)
     while len(run):
         begins[run, here] = True
@@ -95,28 +102,53 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Nothing that the tokenizer does before it looks for tokens changes lower-case ASCII words.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known = PieceIds()
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _learn(self, runs: set[str]) -> None:
-        """Plain words go through the tokenizer as one text, cut again after the tokens that end words."""
-        plain = {run: n for run in runs if run and (n := _words(run))}
-        joined = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)  # without offsets
+    def _add_joined(self, tokenizer: Tokenizer, runs: dict[str, int]) -> bool:
+        """Encode runs with so many words each as one text, cut again after the tokens that end words."""
+        joined = tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)  # without offsets
         ids = np.array(joined[0].ids, np.int64)
-        cuts, words = np.flatnonzero(self.ends[ids]) + 1, np.cumsum([0, *plain.values()])
-        if len(cuts) == words[-1]:
-            self.known.add(list(plain), np.diff(np.concatenate([[0], cuts])[words]), ids)
+        cuts, words = np.flatnonzero(self.ends[ids]) + 1, np.cumsum([0, *runs.values()])
+        if len(cuts) != words[-1]:
+            return False
+        self.known.add(list(runs), np.diff(np.concatenate([[0], cuts])[words]), ids)
+        return True
+
+    def _learn(self, runs: set[str]) -> None:
+        """Remember new runs. Words go through the tokenizer as one text; only other runs go one by one."""
+        plain = {run: 1 for run in runs if run.isascii() and run.isalpha()}
+        if self._add_joined(self.words, plain):
             runs = runs - plain.keys()
+        accented = {run: n for run in runs if run and not run.isascii() and (n := _words(run))}
+        if self._add_joined(self.tokenizer, accented):
+            runs = runs - accented.keys()
         rest = list(runs)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         self.known.add(rest, list(map(len, found)), list(chain.from_iterable(found)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(self.known.missing(split))
-        return self.known.spell(split)
+        """Ids of each text. Latin words are looked up in lower case and apart from a mark that follows them."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        runs = coded.dictionary
+        mark = sum(pc.ends_with(runs, m).to_numpy(zero_copy_only=False) * i for i, m in enumerate(MARKS) if m)
+        stems = pc.if_else(pa.array(mark > 0), pc.utf8_slice_codeunits(runs, 0, -1), runs)
+        plain = pc.match_substring_regex(stems, LATIN_WORD)
+        pieces = pc.if_else(plain, pc.utf8_lower(stems), runs).dictionary_encode()
+        names = [*MARKS, *pieces.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        self._learn(self.known.missing([names]))
+        marks, place = np.split(self.known.find(names, len(names)), [len(MARKS)])
+        pairs = np.stack([place[pieces.indices.to_numpy()], marks[mark * plain.to_numpy(zero_copy_only=False)]], axis=1)
+        ids, ends = gather(self.known.ids, self.known.ends, pairs.reshape(-1))
+        ids, ends = gather(ids, ends[::2], coded.indices.to_numpy())
+        cuts = ends[split.offsets.to_numpy()]
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)

@@ -51,6 +51,17 @@ def test_words_of_any_text(texts):
     assert [f.tolist() for f in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_forms_of_a_word_are_encoded_once(monkeypatch):
+    """Made-up texts: case and a mark after a word don't send it through the tokenizer again."""
+    texts = ["sea Sea SEA sea. Sea, été Été ÉTÉ, a\nsea.", "Sea.. <|ENDOFTEXT|>, H̱a. ẖa K. \u212a, ﬁn. s's."]
+    library, encoder = Tokenizer.from_file(WORDS), token_files.WordEncoder(WORDS)
+    assert [f.tolist() for f in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    learned = []
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    encoder.encode(["SEA. été, Été. A, sEA"])
+    assert not learned
+
+
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**60 - 1)), max_size=900))
 def test_packing_round_trips(ids):
     assert token_files.unpack(*token_files.pack(np.array(ids, np.uint64)), len(ids)).tolist() == ids
