@@ -21,9 +21,9 @@ TOP_CITIES = 10
 PERCENTILE_ACCURACY = 1000  # rank error 1/1000, well inside the promised 0.01
 
 
-def distinct_readings(air_raw: DataFrame) -> DataFrame:
-    """Formatted air readings of distinct raw rows."""
-    return flatten_air_quality(distinct_payloads(air_raw))
+def distinct_readings(air_raw: DataFrame, by_point: bool = False) -> DataFrame:
+    """Formatted air readings of distinct raw rows, those of a grid point together if ``by_point``."""
+    return flatten_air_quality(distinct_payloads(air_raw, by_point))
 
 
 def pollution_by_city(air_raw: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def pm25_percentiles_approx(air_raw: DataFrame,
     The quantile sketch is merged across tasks, so no city's readings are
     gathered in one place; the rank error is about ``1 / accuracy``.
     """
-    r = distinct_readings(air_raw).where(usable("value"))
+    r = distinct_readings(air_raw, by_point=True).where(usable("value"))
     g = r.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("_p"))
