@@ -84,8 +84,8 @@ def top_polluted_cities_daily(air_raw: DataFrame, k: int = TOP_CITIES) -> DataFr
 
 def pollution_by_location(air_raw: DataFrame) -> DataFrame:
     """Per exact city and returned grid point: usable readings, mean and max PM2.5."""
-    r = distinct_readings(air_raw).where(F.col("latitude").isNotNull()
-                                         & F.col("longitude").isNotNull())
+    r = distinct_readings(air_raw, by_point=True).where(F.col("latitude").isNotNull()
+                                                        & F.col("longitude").isNotNull())
     g = r.groupBy("city_name", "latitude", "longitude").agg(
         F.count(usable_or_null("value")).alias("n"),
         exact_mean("value").alias("pm25_mean"),
