@@ -97,7 +97,7 @@ def pollution_by_location(air_raw: DataFrame) -> DataFrame:
 
 def diurnal_profile(air_raw: DataFrame) -> DataFrame:
     """Mean PM2.5 by UTC hour of day per city."""
-    r = distinct_readings(air_raw).where(F.col("timestamp_utc").isNotNull())
+    r = distinct_readings(air_raw, by_point=True).where(F.col("timestamp_utc").isNotNull())
     return r.groupBy("city_name", utc_hour_of_day("timestamp_utc").alias("utc_hour")).agg(
         F.count(usable_or_null("value")).alias("n"),
         exact_mean("value").alias("pm25_mean"))
